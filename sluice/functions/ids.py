@@ -21,7 +21,7 @@ def id_prefix(country: str, owner: str, language: str | None, multilanguage: boo
 
 def lineage_suffix(*parts: Column) -> Column:
     """32 hex characters from the SHA-256 of the lineage columns."""
-    text = F.concat_ws("\u0000", *[p.cast("string") for p in parts])
+    text = F.concat_ws("#", *[p.cast("string") for p in parts])
     return F.substring(F.sha2(text, 256), 1, 32)
 
 

@@ -249,8 +249,8 @@ def load_feed(spark: SparkSession, data_dir: str, job: FeedJob,
     markets = markets or load_markets(spark, data_dir)
     market = markets[job.market_id]
     raw = feed_input(spark, data_dir, job, market).withColumn("channel", channel_of(F.col("file_path")))
-    source_cells = "cells" if job.source == "sheet" else None
-    mapped = map_fields(raw, job.fields, keep=["file_path", job.row_col, "channel"], cells=source_cells or "cells")
+    sources = [c for c in raw.columns if c not in ("file_path", job.row_col)]
+    mapped = map_fields(raw, job.fields, keep=["file_path", job.row_col, *sources])
     ok, bad = split_valid(mapped)
     if job.primary:
         ok = ok.withColumn("_id", document_id(market.doc_prefix, F.col("file_path"), F.col(job.row_col)))

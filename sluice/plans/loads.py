@@ -131,3 +131,63 @@ def market_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("market_id").isNotNull()).groupBy("market_id", "channel").agg(
             F.count_distinct("file_path").alias("files"), F.sum("total").cast("bigint").alias("total"),
             F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
+
+
+# ---------------------------------------------------------------------------
+# Expected results in DuckDB SQL, over the raw tables registered by name.
+
+def _market_sql(market_id: str) -> str:
+    return (f"(SELECT brands, owner, country, language, country || '_' || CASE WHEN multilanguage THEN "
+            f"coalesce(language, '') || '_' ELSE '' END || owner || '_' || coalesce(id_prefix, '') AS prefix "
+            f"FROM markets WHERE market_id = '{market_id}')")
+
+
+def _feed_sql(job, source: str, value_of) -> str:
+    """SELECT of accepted records for a feed whose raw values come from ``value_of(field)``."""
+    from . import duck
+    row = job.row_col
+    mand = [duck.blank(value_of(f)) for f in job.fields if f.mandatory]
+    conv = {"string": duck.nullif_blank, "int": duck.to_int, "float": duck.to_float, "raw": lambda x: x}
+    cols = {f.target: conv[f.kind](value_of(f)) for f in job.fields}
+    cols["file_path"], cols[row] = "s.file_path", f"s.{row}"
+    cols["channel"] = duck.channel("s.file_path")
+    cols["_id"] = f"(m.prefix || substr(sha256(s.file_path || '#' || CAST(s.{row} AS VARCHAR)), 1, 32))"
+    if job.entity == "person":
+        cols["full_name"] = f"{cols['first_name']} || ' ' || {cols['last_name']}"
+    for tag in ("country", "owner", "brands", "language"):
+        cols[tag] = f"m.{tag}"
+    select = ", ".join(f"{cols[c]} AS {c}" for c in job.columns)
+    return f"SELECT {select} FROM {source} s, {_market_sql(job.market_id)} m WHERE NOT ({' OR '.join(mand)})"
+
+
+def _sheet_feed_sql(job, prefix: str) -> str:
+    from . import duck
+    return _feed_sql(job, duck.sheet_rows(prefix, job.sheet), lambda f: f"s.cells[{f.source + 1}]")
+
+
+LOAD_PERSON_FEED_SQL = _sheet_feed_sql(PERSON, "acme/au/")
+LOAD_OCCUPATION_FEED_SQL = _sheet_feed_sql(OCCUPATION, "acme/au/")
+LOAD_DEPENDENT_FEED_SQL = _sheet_feed_sql(DEPENDENT, "acme/au/")
+LOAD_CAR_LISTING_FEED_SQL = _sheet_feed_sql(CAR, "kestrel/fr/")
+LOAD_JPCAR_FEED_SQL = _sheet_feed_sql(JPCAR, "kestrel/jp/")
+
+
+def _comment_source() -> str:
+    from . import duck
+    rec = duck.record("line")
+    return (f"(SELECT file_path, line_no, {duck.fields('line')} AS f FROM comment_lines "
+            f"WHERE line_no >= 1 AND length({rec}) > 0 AND starts_with(file_path, 'acme/ca/'))")
+
+
+LOAD_COMMENT_FEED_SQL = _feed_sql(COMMENT, _comment_source(), lambda f: f"s.f[{int(f.source[1:]) + 1}]")
+
+
+def _ledger_source() -> str:
+    def cut(a, n):
+        return f"CASE WHEN length(value) > {a} THEN substr(value, {a + 1}, {n}) END"
+    return (f"(SELECT file_path, line_no, {cut(0, 6)} AS f_account, {cut(6, 12)} AS f_name, "
+            f"{cut(18, 8)} AS f_amount FROM fixed_lines WHERE starts_with(file_path, 'acme/nz/') "
+            f"AND NOT (line_no = 0 AND starts_with(value, 'ID ')))")
+
+
+LOAD_LEDGER_FIXED_WIDTH_SQL = _feed_sql(LEDGER, _ledger_source(), lambda f: f"s.{f.source}")
