@@ -27,7 +27,7 @@ from ..operators.mapping import missing_fields as missing_of
 from ..operators.ordering import file_times, number_within
 from ..sources.delimited import parse_records
 from ..sources.fixed_width import is_header, slice_field
-from ..sources.tables import read_table, sheet_data_rows
+from ..sources.tables import read_table, sheet_data_rows, spread_small_input
 from ..sources.xml import parse_book
 from .feeds import BOOKS, CAR, COMMENT, DEPENDENT, JPCAR, LEDGER, PERSON, load_feed
 from .markets import load_markets
@@ -44,11 +44,11 @@ def _person_rows(spark, data_dir):
 
 
 def _delimited(spark, data_dir):
-    return parse_records(read_table(spark, data_dir, "comment_lines"))
+    return parse_records(spread_small_input(read_table(spark, data_dir, "comment_lines")))
 
 
 def _books(spark, data_dir):
-    return read_table(spark, data_dir, "book_elements").select("file_path", "element_no",
+    return spread_small_input(read_table(spark, data_dir, "book_elements")).select("file_path", "element_no",
                                                                parse_book("xml").alias("b"))
 
 

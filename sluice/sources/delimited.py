@@ -29,17 +29,16 @@ def strip_carriage_return(c: Column | str) -> Column:
     return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
-def _decode(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    value = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
-    return F.when(~value.isin(*NA_TOKENS), value)
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
 
 def split_record(record: Column | str) -> Column:
     """Decoded fields of one record, with missing-value tokens as null."""
     rec = strip_carriage_return(record)
     raw = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1)
-    return F.transform(raw, _decode)
+    return F.transform(F.transform(raw, _unquote), lambda v: F.when(~v.isin(*NA_TOKENS), v))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line", width: int = 13,
