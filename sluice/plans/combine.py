@@ -47,7 +47,7 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     key = F.get(F.col("cells"), 0)
     parents = rows.where((F.col("sheet") == 0) & ~is_blank(key)).select("file_path", key.alias("id"))
     children = rows.where(F.col("sheet") == 1).select("file_path", "row_no", key.alias("id"))
-    return children.join(parents, ["file_path", "id"], "left_anti")
+    return children.join(parents, ["file_path", "id"], "left_anti").select("file_path", "row_no", "id")
 
 
 def nest_children(spark: SparkSession, data_dir: str) -> DataFrame:

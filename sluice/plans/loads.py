@@ -191,3 +191,8 @@ def _ledger_source() -> str:
 
 
 LOAD_LEDGER_FIXED_WIDTH_SQL = _feed_sql(LEDGER, _ledger_source(), lambda f: f"s.{f.source}")
+
+
+def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected candidate of the eight loads with its item number and quarantine message."""
+    return _union([ld.rejects_with_messages() for ld in all_loads(spark, data_dir)])
