@@ -73,3 +73,38 @@ def fields(line: str) -> str:
     dec = (f"(CASE WHEN starts_with(f, '\"') THEN replace(regexp_extract(f, '{_QUOTED}', 1), '\"\"', '\"') "
            f"|| regexp_extract(f, '{_QUOTED}', 2) ELSE f END)")
     return f"list_transform({raw}, lambda f: CASE WHEN {dec} IN ({NA_TOKENS_SQL}) THEN NULL ELSE {dec} END)"
+
+
+def cell(i: int, cells: str = "cells") -> str:
+    """0-based cell ``i``; null past the end."""
+    return f"{cells}[{i + 1}]"
+
+
+def raw_sheet_rows(prefix: str | None, sheet: int | None) -> str:
+    """Deduplicated worksheet data rows (row_no >= 1), all-blank rows kept."""
+    cond = f" AND starts_with(file_path, '{prefix}')" if prefix else ""
+    cond += f" AND sheet = {sheet}" if sheet is not None else ""
+    return f"(SELECT DISTINCT file_path, sheet, row_no, cells FROM sheet_rows WHERE row_no >= 1{cond})"
+
+
+def iso_stamp(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+            f"THEN try_strptime({x}, '%Y-%m-%dT%H:%M:%SZ') END)")
+
+
+def delimited() -> str:
+    """Every comment record split into fields (list ``f``) with its width."""
+    return (f"(SELECT file_path, line_no, {fields('line')} AS f FROM comment_lines "
+            f"WHERE line_no >= 1 AND length({record('line')}) > 0)")
+
+
+def fixed() -> str:
+    def cut(a, n):
+        return f"CASE WHEN length(value) > {a} THEN substr(value, {a + 1}, {n}) END"
+    return (f"(SELECT file_path, line_no, {cut(0, 6)} AS account, {cut(6, 12)} AS name, {cut(18, 8)} AS amount_text "
+            f"FROM fixed_lines WHERE NOT (line_no = 0 AND starts_with(value, 'ID ')))")
+
+
+def first_distinct(lst: str) -> str:
+    """Distinct items of a list in first-seen order."""
+    return f"list_filter({lst}, lambda x, i: list_position({lst}, x) = i)"

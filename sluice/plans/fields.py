@@ -350,3 +350,177 @@ def generate_id(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(job.market_id).alias("market_id"), "file_path", F.col(job.row_col).cast("bigint").alias("row"),
             F.lit(prefix).alias("prefix"), document_id(prefix, F.col("file_path"), F.col(job.row_col)).alias("_id")))
     return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------------------
+# Expected results in DuckDB SQL, over the raw tables registered by name.
+
+from . import duck as _d  # noqa: E402
+
+IS_BLANK_SQL = f"""
+SELECT file_path, row_no, CAST(p AS INTEGER) AS position, cells[p + 1] AS value, {_d.blank('cells[p + 1]')} AS blank
+FROM {_d.raw_sheet_rows('acme/au/', 0)} r, range(0, 6) t(p)
+"""
+
+TO_INT_SQL = f"""
+SELECT file_path, sheet, row_no, {_d.to_int("CASE WHEN sheet = 0 THEN cells[6] ELSE cells[2] END")} AS value
+FROM {_d.raw_sheet_rows('acme/au/', None)} r WHERE sheet IN (0, 2)
+"""
+
+DROP_BLANK_ROWS_SQL = f"SELECT file_path, sheet, row_no, cells FROM {_d.sheet_rows('', None)} r"
+
+NUMBER_ROWS_SQL = f"""
+SELECT file_path, sheet, row_no, row_number() OVER (PARTITION BY file_path, sheet ORDER BY row_no) AS item
+FROM {_d.sheet_rows('', None)} r
+"""
+
+CHECK_LENGTH_SQL = f"""
+SELECT file_path, row_no, cells[3] AS last_name,
+       (NOT {_d.blank('cells[3]')} AND length(cells[3]) >= 3) AS ok,
+       CASE WHEN NOT (NOT {_d.blank('cells[3]')} AND length(cells[3]) >= 3)
+            THEN 'Field ''lastName'' length must be at least 3.' END AS message
+FROM {_d.sheet_rows('acme/au/', 0)} r
+"""
+
+CHECK_REGEX_SQL = f"""
+SELECT file_path, row_no, cells[1] AS id, coalesce(regexp_full_match(cells[1], 'P[0-9]{{9}}'), false) AS ok
+FROM {_d.sheet_rows('acme/au/', 0)} r
+"""
+
+MISSING_FIELDS_SQL = f"""
+SELECT * FROM (
+  SELECT file_path, row_no, list_filter([CASE WHEN {_d.blank('cells[1]')} THEN 'id' END,
+      CASE WHEN {_d.blank('cells[2]')} THEN 'firstName' END, CASE WHEN {_d.blank('cells[3]')} THEN 'lastName' END],
+      lambda x: x IS NOT NULL) AS missing
+  FROM {_d.sheet_rows('acme/au/', 0)} r) WHERE len(missing) > 0
+"""
+
+CLEAN_STRING_SQL = f"""
+SELECT file_path, row_no, nullif(CASE WHEN suffix(cells[6], ' km') THEN cells[6][1:-4] ELSE cells[6] END, '') AS running
+FROM {_d.raw_sheet_rows('kestrel/fr/', 0)} r
+"""
+
+TO_LOCALIZED_NUMBER_SQL = f"""
+SELECT file_path, row_no,
+  {_d.to_float("replace(nullif(CASE WHEN suffix(cells[6], ' km') THEN cells[6][1:-4] ELSE cells[6] END, ''), ',', '')")} AS running
+FROM {_d.raw_sheet_rows('kestrel/fr/', 0)} r
+"""
+
+PICK_ITEM_SQL = f"""
+SELECT file_path, row_no, string_split(cells[3], ' ')[1] AS first_item, string_split(cells[3], ' ')[-1] AS last_item,
+       string_split(cells[3], ' ')[5] AS fifth_item, array_to_string(string_split(cells[3], ' '), ',') AS rejoined
+FROM {_d.raw_sheet_rows('kestrel/fr/', 0)} r
+"""
+
+TO_BOOL_SQL = f"""
+SELECT file_path, row_no,
+  CASE WHEN lower(cells[9]) IN ('1','true','y','yes','x') THEN true WHEN lower(cells[9]) IN ('0','false','n','no') THEN false END AS engine_has_gas,
+  CASE WHEN lower(cells[13]) IN ('1','true','y','yes','x') THEN true WHEN lower(cells[13]) IN ('0','false','n','no') THEN false END AS has_warranty
+FROM {_d.raw_sheet_rows('kestrel/jp/', None)} r
+"""
+
+TRY_CONVERT_SQL = f"""
+SELECT file_path, row_no,
+  CASE WHEN regexp_full_match(cells[6], '[+-]?[0-9]+') THEN TRY_CAST(cells[6] AS BIGINT) END AS odometer,
+  CASE WHEN regexp_full_match(cells[7], '[+-]?[0-9]+') THEN TRY_CAST(cells[7] AS BIGINT) END AS year,
+  length(cells[13]) > 0 AS warranty
+FROM {_d.raw_sheet_rows('kestrel/jp/', None)} r
+"""
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT file_path, row_no, cells[1] AS manufacturer_name, cells[2] AS model_name, cells[4] AS transmission,
+  cells[5] AS color,
+  CASE WHEN regexp_full_match(cells[6], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(cells[6]) AS BIGINT) END AS odometer_value,
+  CASE WHEN regexp_full_match(cells[7], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(cells[7]) AS INTEGER) END AS year_produced,
+  cells[8] AS engine_fuel,
+  CASE lower(trim(cells[9])) WHEN 'true' THEN true WHEN 'false' THEN false END AS engine_has_gas,
+  cells[10] AS engine_type,
+  CASE WHEN regexp_full_match(cells[11], '{_d.NUMBER}') THEN TRY_CAST(cells[11] AS DOUBLE) END AS engine_capacity,
+  cells[12] AS body_type,
+  CASE lower(trim(cells[13])) WHEN 'true' THEN true WHEN 'false' THEN false END AS has_warranty
+FROM {_d.raw_sheet_rows('kestrel/jp/', None)} r
+"""
+
+SPLIT_TO_STRUCTS_SQL = f"""
+SELECT file_path, row_no,
+  coalesce(list_transform(list_filter(string_split(cells[8], '-'), lambda x: NOT {_d.blank('x')}),
+           lambda x: struct_pack(fuel := x)), []) AS fuels
+FROM {_d.raw_sheet_rows('kestrel/jp/', None)} r
+"""
+
+COLUMN_GROUPS_TO_LIST_SQL = f"""
+SELECT file_path, row_no, [struct_pack(kind := 'fuel', value := {_d.nullif_blank('cells[7]')}),
+  struct_pack(kind := 'gear', value := {_d.nullif_blank('cells[8]')}),
+  struct_pack(kind := 'assembly', value := {_d.nullif_blank('cells[11]')})] AS specs
+FROM {_d.raw_sheet_rows('kestrel/fr/', 0)} r
+"""
+
+NEST_STRUCT_SQL = f"""
+SELECT file_path, row_no,
+  struct_pack(capacity := {_d.nullif_blank('cells[12]')}, fuel := {_d.nullif_blank('cells[7]')},
+              gear := {_d.nullif_blank('cells[8]')}) AS engine,
+  struct_pack(url := {_d.nullif_blank('cells[2]')}, href := {_d.nullif_blank('cells[4]')},
+              "order" := {_d.nullif_blank('cells[1]')}) AS listing
+FROM {_d.raw_sheet_rows('kestrel/fr/', 0)} r
+"""
+
+DEFAULT_FIELD_SQL = f"""
+SELECT file_path, row_no, CASE WHEN {_d.blank('cells[4]')} THEN 'U' ELSE cells[4] END AS gender, 'workbook' AS source
+FROM {_d.sheet_rows('acme/au/', 0)} r
+WHERE NOT ({_d.blank('cells[1]')} OR {_d.blank('cells[2]')} OR {_d.blank('cells[3]')})
+"""
+
+ZIP_STRUCT_LIST_SQL = f"""
+SELECT file_path, row_no,
+  CASE WHEN cells[2] IS NOT NULL THEN
+         list_transform(generate_series(1, len(string_split(cells[2], ' '))),
+           lambda i: struct_pack(given := string_split(cells[2], ' ')[i], family := string_split(cells[3], ' ')[i]))
+       WHEN cells[3] IS NOT NULL THEN
+         list_transform(generate_series(1, len(string_split(cells[3], ' '))),
+           lambda i: struct_pack(given := string_split(cells[2], ' ')[i], family := string_split(cells[3], ' ')[i]))
+  END AS names
+FROM {_d.sheet_rows('acme/au/', 0)} r
+"""
+
+READ_FIXED_WIDTH_SQL = f"SELECT * FROM {_d.fixed()} f"
+
+TO_FLOAT_SQL = f"SELECT file_path, line_no, {_d.to_float('amount_text')} AS amount FROM {_d.fixed()} f"
+
+READ_DELIMITED_SQL = ("SELECT file_path, line_no, " +
+                      ", ".join(f"f[{i + 1}] AS c{i}" for i in range(13)) +
+                      f", CAST(len(f) AS INTEGER) AS width FROM {_d.delimited()} d")
+
+SPLIT_LIST_SQL = f"""
+SELECT file_path, line_no,
+  CASE WHEN f[2] IS NOT NULL THEN {_d.first_distinct(f"list_filter(string_split(f[2], ' '), lambda x: NOT {_d.blank('x')})")} END
+  AS words
+FROM {_d.delimited()} d
+"""
+
+LIST_FIELD_SQL = f"""
+SELECT file_path, line_no,
+  CASE WHEN f[7] IS NOT NULL THEN list_transform(list_filter(string_split(f[7], ':'), lambda x: NOT {_d.blank('x')}),
+                                                 lambda x: {_d.to_int('x')}) END AS parts
+FROM {_d.delimited()} d
+"""
+
+FORMAT_DATE_SQL = f"""
+SELECT file_path, line_no, strftime({_d.iso_stamp('f[3]')}, '%d.%m.%Y %H:%M') AS stamp_text FROM {_d.delimited()} d
+"""
+
+DAY_NAME_SQL = f"""
+SELECT file_path, line_no,
+  CASE WHEN (SELECT language FROM markets WHERE market_id = 'm_ca') = 'fr'
+       THEN ['Lundi','Mardi','Mercredi','Jeudi','Vendredi','Samedi','Dimanche'][isodow({_d.iso_stamp('f[3]')})]
+       ELSE ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][isodow({_d.iso_stamp('f[3]')})]
+  END AS day_name
+FROM {_d.delimited()} d
+"""
+
+COMPARE_DATES_SQL = f"""
+WITH arrived AS (
+  SELECT path, min(modification_time) AS t FROM feed_files WHERE starts_with(event_type, 'ObjectCreated') GROUP BY path)
+SELECT d.file_path, d.line_no,
+  CAST(trunc((epoch_us(a.t) - epoch_us(CAST({_d.iso_stamp('d.f[3]')} AS TIMESTAMPTZ))) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM {_d.delimited()} d LEFT JOIN arrived a ON a.path = d.file_path
+"""
