@@ -205,3 +205,143 @@ def adjust_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = (F.col("passed") - F.col("_ids")).cast("bigint")
     return rep.select("file_path", "total", (F.col("passed") - rule).alias("passed"),
                       (F.col("total") - F.col("passed") + rule).alias("failed"), rule.alias("rule_rejected"))
+
+
+# ---------------------------------------------------------------------------
+# Expected results in DuckDB SQL, over the raw tables registered by name.
+
+from . import duck as _d  # noqa: E402
+from .loads import LOAD_DEPENDENT_FEED_SQL, LOAD_OCCUPATION_FEED_SQL, LOAD_PERSON_FEED_SQL  # noqa: E402
+
+_TIMES = ("t AS (SELECT path, max(modification_time) AS ft FROM feed_files "
+          "WHERE starts_with(event_type, 'ObjectCreated') GROUP BY path)")
+_ORDERED = (f"p AS ({LOAD_PERSON_FEED_SQL}), {_TIMES}, "
+            "o AS (SELECT p.*, t.ft FROM p LEFT JOIN t ON t.path = p.file_path)")
+_FILE_ORDER = "ft ASC NULLS LAST, file_path, row_no"
+
+MERGE_FEEDS_SQL = f"""
+WITH {_ORDERED}, m AS (
+  SELECT channel, id,
+    last(first_name ORDER BY {_FILE_ORDER}) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+    last(last_name ORDER BY {_FILE_ORDER}) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+    last(gender ORDER BY {_FILE_ORDER}) FILTER (WHERE gender IS NOT NULL) AS gender,
+    last(age ORDER BY {_FILE_ORDER}) FILTER (WHERE age IS NOT NULL) AS age,
+    count(*) AS sources
+  FROM o GROUP BY channel, id)
+SELECT channel, id, first_name, last_name, first_name || ' ' || last_name AS full_name, gender, age, sources FROM m
+"""
+
+ENRICH_JOIN_SQL = f"""
+WITH {_ORDERED}, f AS (
+  SELECT channel, id,
+    first(gender ORDER BY {_FILE_ORDER}) FILTER (WHERE gender IS NOT NULL) AS g,
+    first(age ORDER BY {_FILE_ORDER}) FILTER (WHERE age IS NOT NULL) AS a
+  FROM o GROUP BY channel, id)
+SELECT o.file_path, o.row_no, o.channel, o.id, coalesce(o.gender, f.g) AS gender, coalesce(o.age, f.a) AS age
+FROM o JOIN f ON f.channel = o.channel AND f.id = o.id
+"""
+
+DEDUPE_UNIQUE_BY_SQL = f"""
+WITH {_ORDERED}
+SELECT channel, id, first(file_path ORDER BY {_FILE_ORDER}) AS file_path, first(row_no ORDER BY {_FILE_ORDER}) AS row_no
+FROM o GROUP BY channel, id
+"""
+
+GROUP_RECORDS_SQL = f"""
+WITH {_ORDERED}
+SELECT channel, id, list(struct_pack(file_path := file_path, row_no := row_no) ORDER BY {_FILE_ORDER}) AS members,
+       count(*) AS n
+FROM o GROUP BY channel, id
+"""
+
+DARK_LIVE_DIFF_SQL = f"""
+WITH m AS ({MERGE_FEEDS_SQL}),
+d AS (SELECT * FROM m WHERE channel = 'dark'), l AS (SELECT * FROM m WHERE channel = 'live'),
+j AS (
+  SELECT coalesce(d.id, l.id) AS id, d.id IS NOT NULL AS in_d, l.id IS NOT NULL AS in_l,
+    list_filter([CASE WHEN d.first_name IS DISTINCT FROM l.first_name THEN 'first_name' END,
+                 CASE WHEN d.last_name IS DISTINCT FROM l.last_name THEN 'last_name' END,
+                 CASE WHEN d.gender IS DISTINCT FROM l.gender THEN 'gender' END,
+                 CASE WHEN d.age IS DISTINCT FROM l.age THEN 'age' END], lambda x: x IS NOT NULL) AS diff
+  FROM d FULL JOIN l ON d.id = l.id)
+SELECT id, CASE WHEN NOT in_l THEN 'only_dark' WHEN NOT in_d THEN 'only_live' WHEN len(diff) = 0 THEN 'same'
+                ELSE 'changed' END AS status,
+       CASE WHEN in_l AND in_d AND len(diff) > 0 THEN diff ELSE [] END AS changed_fields
+FROM j
+"""
+
+NEST_CHILDREN_SQL = f"""
+WITH p AS ({LOAD_PERSON_FEED_SQL}), c AS ({LOAD_OCCUPATION_FEED_SQL}),
+l AS (SELECT file_path, id, list(occupation ORDER BY row_no) AS occ FROM c GROUP BY file_path, id)
+SELECT p.file_path, p.row_no, p.id, coalesce(l.occ, []) AS occupations
+FROM p LEFT JOIN l ON l.file_path = p.file_path AND l.id = p.id
+"""
+
+ATTACH_STRUCT_SQL = f"""
+WITH p AS ({LOAD_PERSON_FEED_SQL}), c AS ({LOAD_DEPENDENT_FEED_SQL}),
+h AS (SELECT file_path, id, last(members ORDER BY row_no) FILTER (WHERE members IS NOT NULL) AS members
+      FROM c GROUP BY file_path, id)
+SELECT p.file_path, p.row_no, p.id,
+       CASE WHEN h.id IS NOT NULL THEN struct_pack(members := h.members) END AS household
+FROM p LEFT JOIN h ON h.file_path = p.file_path AND h.id = p.id
+"""
+
+ATTACH_AT_PATH_SQL = f"""
+SELECT file_path, row_no, id, struct_pack(work := struct_pack(occupations := occupations)) AS profile
+FROM ({NEST_CHILDREN_SQL}) n
+"""
+
+PERSON_WITH_HOUSEHOLD_SQL = f"""
+WITH p AS ({LOAD_PERSON_FEED_SQL}), n AS ({NEST_CHILDREN_SQL}), a AS ({ATTACH_STRUCT_SQL})
+SELECT p.file_path, p.row_no, p.channel, p.id, p.full_name, p.age, n.occupations, a.household
+FROM p JOIN n ON n.file_path = p.file_path AND n.row_no = p.row_no
+       JOIN a ON a.file_path = p.file_path AND a.row_no = p.row_no
+"""
+
+MATCH_CHILDREN_SQL = f"""
+WITH r AS {_d.sheet_rows('acme/au/', None)},
+par AS (SELECT file_path, row_no, cells[1] AS id FROM r WHERE sheet = 0 AND NOT {_d.blank('cells[1]')}),
+chi AS (SELECT file_path, row_no, cells[1] AS id FROM r WHERE sheet = 1 AND NOT {_d.blank('cells[1]')})
+SELECT chi.file_path, chi.row_no AS child_row_no, par.row_no AS parent_row_no, chi.id
+FROM chi JOIN par ON par.file_path = chi.file_path AND par.id = chi.id
+"""
+
+ORDERED_LEFT_JOIN_SQL = f"""
+WITH r AS {_d.raw_sheet_rows('acme/au/', None)}
+SELECT l.file_path, l.row_no, l.cells[1] AS id, l.cells[2] AS occupation, rr.row_no AS right_row_no,
+       rr.cells[2] AS members
+FROM (SELECT * FROM r WHERE sheet = 1) l
+LEFT JOIN (SELECT * FROM r WHERE sheet = 2) rr ON rr.file_path = l.file_path AND rr.cells[1] = l.cells[1]
+"""
+
+DEDUPE_BY_KEYS_SQL = f"""
+WITH c AS ({LOAD_OCCUPATION_FEED_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY file_path, upper(id), upper(occupation) ORDER BY row_no) AS rn FROM c)
+SELECT file_path, row_no, id, occupation FROM k WHERE rn = 1
+"""
+
+ORDER_BY_PRIORITY_SQL = f"""
+WITH {_TIMES},
+r AS (SELECT channel, 'person' AS entity, file_path, row_no, 0 AS priority FROM ({LOAD_PERSON_FEED_SQL})
+      UNION ALL SELECT channel, 'occupation', file_path, row_no, 1 FROM ({LOAD_OCCUPATION_FEED_SQL})
+      UNION ALL SELECT channel, 'dependent', file_path, row_no, 2 FROM ({LOAD_DEPENDENT_FEED_SQL}))
+SELECT channel, entity, file_path, row_no,
+       row_number() OVER (PARTITION BY channel ORDER BY t.ft ASC NULLS LAST, file_path, priority, row_no) AS seq
+FROM r LEFT JOIN t ON t.path = r.file_path
+"""
+
+ADJUST_REPORT_SQL = f"""
+WITH c AS (SELECT file_path, cells[1] AS id,
+                  NOT ({_d.blank('cells[1]')} OR {_d.blank('cells[2]')} OR {_d.blank('cells[3]')}) AS ok
+           FROM {_d.sheet_rows('acme/au/', 0)} r),
+g AS (SELECT file_path, count(*) AS total, count(*) FILTER (WHERE ok) AS passed,
+             count(DISTINCT id) FILTER (WHERE ok) AS ids FROM c GROUP BY file_path)
+SELECT file_path, total, ids AS passed, total - ids AS failed, passed - ids AS rule_rejected FROM g
+"""
+
+ORPHAN_CHILDREN_SQL = f"""
+WITH r AS {_d.sheet_rows('acme/au/', None)},
+par AS (SELECT DISTINCT file_path, cells[1] AS id FROM r WHERE sheet = 0 AND NOT {_d.blank('cells[1]')})
+SELECT c.file_path, c.row_no, c.cells[1] AS id FROM r c
+WHERE c.sheet = 1 AND NOT EXISTS (SELECT 1 FROM par WHERE par.file_path = c.file_path AND par.id = c.cells[1])
+"""
