@@ -81,3 +81,41 @@ def check_sheet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path", F.col("sheet").cast("int"), F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
         F.coalesce("width", F.lit(0)).cast("int").alias("width"), F.col("mandatory").cast("int"))
     return out.withColumns({"empty": F.col("data_rows") == 0, "narrow": F.col("width") < F.col("mandatory")})
+
+
+# ---------------------------------------------------------------------------
+# Expected results in DuckDB SQL, over the raw tables registered by name.
+
+from . import duck as _d  # noqa: E402
+
+NORMALIZE_FLAGS_SQL = """
+SELECT file_path, row_no, coalesce(upper(mandatory) = 'YES', false) AS mandatory,
+       NOT coalesce(upper(pii) = 'NO', false) AS pii, coalesce(upper(sensitive) = 'YES', false) AS sensitive,
+       coalesce(upper(hash) = 'YES', false) AS hash, coalesce(original_id, '') AS original_id,
+       coalesce(language, '') AS language
+FROM mapping_rows
+"""
+
+LABELS_PER_LANGUAGE_SQL = f"""
+WITH r AS (SELECT * FROM mapping_rows WHERE label_type = 'category'),
+f AS (SELECT language, original_id, min((file_path, row_no)) AS first FROM r WHERE NOT {_d.blank('original_id')}
+      GROUP BY language, original_id),
+langs AS (SELECT DISTINCT language FROM r)
+SELECT l.language, coalesce((SELECT list(original_id ORDER BY first) FROM f
+                             WHERE f.language IS NOT DISTINCT FROM l.language), []) AS original_ids
+FROM langs l
+"""
+
+MAPPING_DOCUMENT_SQL = """
+SELECT file_path, lower(first(routing_id ORDER BY row_no)) AS routing_id, lower(first(brand ORDER BY row_no)) AS brand,
+       list(struct_pack(row_no := row_no, locale := locale, language := language, label_type := label_type,
+                        original_id := original_id, label_value := label_value) ORDER BY row_no) AS mapping_table
+FROM mapping_rows GROUP BY file_path
+"""
+
+FILTER_BY_FEED_SQL = """
+SELECT r.file_path, r.row_no,
+  coalesce(regexp_matches(regexp_extract(r.file_path, '[^/]*$'), '^(?:' || m.required_feeds[2].file_pattern || ')')
+           AND (starts_with(r.file_path, m.live_prefix) OR starts_with(r.file_path, m.dark_prefix)), false) AS picked
+FROM mapping_rows r, (SELECT * FROM markets WHERE market_id = 'm_ca') m
+"""
