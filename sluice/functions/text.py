@@ -80,3 +80,14 @@ def zip_lists(first: Column, second: Column, names: tuple[str, str]) -> Column:
         )
 
     return F.when(first.isNotNull(), zipped(first)).when(second.isNotNull(), zipped(second))
+
+
+def zip_nested_lists(first: Column, second: Column, names: tuple[str, str], inner: str) -> Column:
+    """As ``zip_lists``, with the second list's items wrapped in a nested record ``{inner: item}``."""
+    a, b = names
+
+    def zipped(lead: Column) -> Column:
+        return F.transform(lead, lambda _x, i: F.struct(
+            F.get(first, i).alias(a), F.struct(F.get(second, i).alias(inner)).alias(b)))
+
+    return F.when(first.isNotNull(), zipped(first)).when(second.isNotNull(), zipped(second))
