@@ -17,6 +17,7 @@ from ..operators.mapping import null_message
 from .feeds import (BOOKS, CAR, COMMENT, DEPENDENT, FEEDS, JPCAR, LEDGER, OCCUPATION, PERSON, FeedLoad,
                     load_feed)
 from .markets import load_markets
+from ..sources.tables import read_table
 
 # Collection that receives each entity.
 COLLECTIONS = {
@@ -75,13 +76,41 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def sheet_outcomes(spark: SparkSession, data_dir: str, markets=None) -> DataFrame:
+    """Outcome of every worksheet candidate of all sheet feeds from one scan and one dedup.
+
+    Each row is assigned to its feed by path prefix and sheet, and its first
+    failing field is picked by the feed's mapping, all in one projection.
+    """
+    from functools import reduce as _reduce
+
+    from ..functions.blank import all_blank
+    from ..operators.mapping import field_error
+    from ..sources.channels import channel_column
+    markets = markets or load_markets(spark, data_dir)
+    jobs = [j for j in FEEDS.values() if j.source == "sheet"]
+    hits = [(j, F.col("file_path").startswith(markets[j.market_id].path_prefix) & (F.col("sheet") == j.sheet))
+            for j in jobs]
+    rows = read_table(spark, data_dir, "sheet_rows").where(
+        (F.col("row_no") >= 1) & _reduce(lambda a, b: a | b, [h for _, h in hits]))
+    rows = rows.dropDuplicates(["file_path", "sheet", "row_no"]).where(~all_blank("cells"))
+    entity, error = F, F
+    for j, h in hits:
+        entity, error = entity.when(h, F.lit(j.entity)), error.when(h, field_error(j.fields))
+    return rows.select("file_path", entity.alias("entity"), F.col("row_no").alias("row"),
+                       channel_column("file_path"), error.alias("_error_field")).where(F.col("entity").isNotNull())
+
+
 def candidate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate row of every feed: file, entity, row, channel and first failing field."""
-    return _union([
-        ld.candidates.select("file_path", F.lit(ld.job.entity).alias("entity"),
-                             F.col(ld.job.row_col).cast("bigint").alias("row"), "channel", "_error_field")
-        for ld in all_loads(spark, data_dir)
-    ])
+    markets = load_markets(spark, data_dir)
+    others = [
+        load_feed(spark, data_dir, job, markets).candidates.select(
+            "file_path", F.lit(job.entity).alias("entity"), F.col(job.row_col).cast("bigint").alias("row"),
+            "channel", "_error_field")
+        for job in FEEDS.values() if job.source != "sheet"
+    ]
+    return _union([sheet_outcomes(spark, data_dir, markets), *others])
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

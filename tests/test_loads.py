@@ -58,3 +58,17 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_shared_sheet_scan_equals_per_feed_loads(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    shared = loads.sheet_outcomes(spark, data_dir)
+    per_feed = None
+    for job in FEEDS.values():
+        if job.source != "sheet":
+            continue
+        c = load_feed(spark, data_dir, job).candidates.select(
+            "file_path", F.lit(job.entity).alias("entity"), F.col("row_no").alias("row"), "channel", "_error_field")
+        per_feed = c if per_feed is None else per_feed.unionByName(c)
+    assert sorted(map(tuple, shared.collect()), key=repr) == sorted(map(tuple, per_feed.collect()), key=repr)
