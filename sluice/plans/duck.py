@@ -108,3 +108,33 @@ def fixed() -> str:
 def first_distinct(lst: str) -> str:
     """Distinct items of a list in first-seen order."""
     return f"list_filter({lst}, lambda x, i: list_position({lst}, x) = i)"
+
+
+def xml_text(raw: str) -> str:
+    """Leaf text: CDATA taken literally, otherwise the five standard entities decoded; empty is null."""
+    dec = (f"replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+           f"'&apos;', ''''), '&amp;', '&')")
+    val = (f"CASE WHEN starts_with({raw}, '<![CDATA[') AND suffix({raw}, ']]>') "
+           f"THEN {raw}[10:-4] ELSE {dec} END")
+    return f"nullif({val}, '')"
+
+
+def xml_child(xml: str, tag: str) -> str:
+    """Text of the first ``tag`` child (null when missing or empty)."""
+    raw = f"regexp_extract({xml}, '(?s)<{tag}>(.*?)</{tag}>', 1)"
+    return f"(CASE WHEN regexp_matches({xml}, '<{tag}>') THEN {xml_text(raw)} END)"
+
+
+def books() -> str:
+    """Every book element with its attributes, authors and leaf texts."""
+    def attr(name: str) -> str:
+        return xml_text(f"regexp_extract(xml, '^[^>]*[[:space:]]{name}=\"([^\"]*)\"', 1)")
+
+    authors = (f"list_transform(regexp_extract_all(xml, '(?s)<author>(.*?)</author>', 1), "
+               f"lambda a: {xml_text('a')})")
+    series = "regexp_extract(xml, '(?s)<series>(.*?)</series>', 1)"
+    return (f"(SELECT file_path, element_no, {attr('id')} AS id, {attr('lang')} AS lang, {authors} AS authors, "
+            + ", ".join(f"{xml_child('xml', t)} AS {t}" for t in ("title", "genre", "price", "publish_date",
+                                                                      "description"))
+            + f", regexp_matches(xml, '<series[ >/]') AS has_series, {xml_child(series, 'name')} AS series_name, "
+            f"{xml_child(series, 'index')} AS series_index FROM book_elements)")

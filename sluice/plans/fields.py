@@ -524,3 +524,34 @@ SELECT d.file_path, d.line_no,
   CAST(trunc((epoch_us(a.t) - epoch_us(CAST({_d.iso_stamp('d.f[3]')} AS TIMESTAMPTZ))) / 1000000.0) AS BIGINT) AS lag_seconds
 FROM {_d.delimited()} d LEFT JOIN arrived a ON a.path = d.file_path
 """
+
+READ_XML_RECORDS_SQL = f"""
+SELECT file_path, element_no, id, lang, authors, title, genre, price, publish_date, description, series_name,
+       series_index FROM {_d.books()} b
+"""
+
+READ_XML_PATH_SQL = f"""
+SELECT file_path, element_no, CAST(i - 1 AS INTEGER) AS author_no, id AS book_id, authors[i] AS author
+FROM {_d.books()} b, generate_series(1, len(authors)) t(i) WHERE len(authors) > 0
+"""
+
+JOIN_LIST_SQL = f"""
+SELECT file_path, element_no,
+  CASE WHEN len(list_filter(authors, lambda a: a IS NOT NULL)) > 0
+       THEN array_to_string(list_filter(authors, lambda a: a IS NOT NULL), ', ') END AS authors_text
+FROM {_d.books()} b
+"""
+
+_YMD = ("CASE WHEN regexp_full_match(publish_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+        "THEN TRY_CAST(try_strptime(publish_date, '%Y-%m-%d') AS DATE) END")
+
+TO_DATE_SQL = f"SELECT file_path, element_no, {_YMD} AS published FROM {_d.books()} b"
+
+COPY_FIELD_SQL = f"""
+SELECT file_path, element_no, coalesce(strftime({_YMD}, '%d/%m/%Y'), publish_date) AS display_date FROM {_d.books()} b
+"""
+
+PASSTHROUGH_FIELD_SQL = f"""
+SELECT file_path, element_no, CASE WHEN has_series THEN struct_pack(name := series_name, "index" := series_index) END
+  AS label_value FROM {_d.books()} b
+"""

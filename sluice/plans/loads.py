@@ -225,3 +225,81 @@ LOAD_LEDGER_FIXED_WIDTH_SQL = _feed_sql(LEDGER, _ledger_source(), lambda f: f"s.
 def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected candidate of the eight loads with its item number and quarantine message."""
     return _union([ld.rejects_with_messages() for ld in all_loads(spark, data_dir)])
+
+
+def _book_source() -> str:
+    from . import duck
+    joined = ("CASE WHEN len(list_filter(authors, lambda a: a IS NOT NULL)) > 0 THEN "
+              "array_to_string(list_filter(authors, lambda a: a IS NOT NULL), ', ') END")
+    return (f"(SELECT file_path, element_no, {joined} AS b_author, title AS b_title, genre AS b_genre, "
+            f"price AS b_price, publish_date AS b_publish_date, description AS b_description "
+            f"FROM {duck.books()} x WHERE starts_with(file_path, 'norvale/us/'))")
+
+
+LOAD_BOOK_CATALOG_SQL = _feed_sql(BOOKS, _book_source(), lambda f: f"s.{f.source}")
+
+
+def _outcomes_sql() -> str:
+    """Every candidate of the eight feeds with its first failing field, as SQL."""
+    from . import duck
+    sources = {
+        "person": (duck.sheet_rows("acme/au/", 0), lambda f: f"s.cells[{f.source + 1}]"),
+        "occupation": (duck.sheet_rows("acme/au/", 1), lambda f: f"s.cells[{f.source + 1}]"),
+        "dependent": (duck.sheet_rows("acme/au/", 2), lambda f: f"s.cells[{f.source + 1}]"),
+        "car": (duck.sheet_rows("kestrel/fr/", 0), lambda f: f"s.cells[{f.source + 1}]"),
+        "jpcar": (duck.sheet_rows("kestrel/jp/", 0), lambda f: f"s.cells[{f.source + 1}]"),
+        "automobile": (_comment_source(), lambda f: f"s.f[{int(f.source[1:]) + 1}]"),
+        "books": (_book_source(), lambda f: f"s.{f.source}"),
+        "ledger": (_ledger_source(), lambda f: f"s.{f.source}"),
+    }
+    parts = []
+    for entity, (src, value_of) in sources.items():
+        job = FEEDS[entity]
+        err = " ".join(f"WHEN {duck.blank(value_of(f))} THEN '{f.name}'" for f in job.fields if f.mandatory)
+        parts.append(f"SELECT s.file_path, '{entity}' AS entity, CAST(s.{job.row_col} AS BIGINT) AS row, "
+                     f"{duck.channel('s.file_path')} AS channel, CASE {err} END AS error_field FROM {src} s")
+    return " UNION ALL ".join(parts)
+
+
+LOAD_REPORT_SQL = f"""
+SELECT file_path, entity, count(*) AS total, count(*) FILTER (WHERE error_field IS NULL) AS passed,
+       count(*) FILTER (WHERE error_field IS NOT NULL) AS failed
+FROM ({_outcomes_sql()}) o GROUP BY file_path, entity
+"""
+
+REJECT_LOG_SQL = f"""
+SELECT file_path, entity, row, error_field AS field, 'Field ''' || error_field || ''' cannot be NULL.' AS message
+FROM ({_outcomes_sql()}) o WHERE error_field IS NOT NULL
+"""
+
+MERGE_REPORTS_SQL = f"""
+WITH r AS ({LOAD_REPORT_SQL}),
+u AS (SELECT entity, file_path, total, passed, failed FROM r
+      UNION ALL SELECT entity, NULL, sum(total), sum(passed), sum(failed) FROM r GROUP BY entity)
+SELECT entity, file_path, CAST(total AS BIGINT) AS total, CAST(passed AS BIGINT) AS passed,
+       CAST(failed AS BIGINT) AS failed, 'Passed : ' || passed || ', Failed: ' || failed AS summary FROM u
+"""
+
+ROUTE_TO_COLLECTIONS_SQL = f"""
+SELECT channel || '/' || entity AS target, channel, entity AS collection, count(*) AS rows
+FROM ({_outcomes_sql()}) o WHERE error_field IS NULL GROUP BY channel, entity
+"""
+
+MARKET_LOAD_SUMMARY_SQL = f"""
+WITH r AS ({LOAD_REPORT_SQL}),
+p AS (SELECT market_id, 'live' AS channel, live_prefix AS prefix FROM markets
+      UNION ALL SELECT market_id, 'dark', dark_prefix FROM markets)
+SELECT p.market_id, p.channel, count(DISTINCT r.file_path) AS files, CAST(sum(total) AS BIGINT) AS total,
+       CAST(sum(passed) AS BIGINT) AS passed, CAST(sum(failed) AS BIGINT) AS failed
+FROM r JOIN p ON starts_with(r.file_path, p.prefix) GROUP BY p.market_id, p.channel
+"""
+
+QUARANTINE_LOG_SQL = f"""
+WITH o AS ({_outcomes_sql()}),
+n AS (SELECT *, row_number() OVER (PARTITION BY file_path, entity ORDER BY row) AS item FROM o)
+SELECT file_path, row, channel, entity, error_field AS field, item,
+       'sheet: ' || CASE entity WHEN 'occupation' THEN '1' WHEN 'dependent' THEN '2' WHEN 'books' THEN 'catalog.book'
+                                ELSE '0' END
+       || ', Item: ' || item || ', error: Field ''' || error_field || ''' cannot be NULL.' AS message
+FROM n WHERE error_field IS NOT NULL
+"""
