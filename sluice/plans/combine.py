@@ -345,3 +345,28 @@ par AS (SELECT DISTINCT file_path, cells[1] AS id FROM r WHERE sheet = 0 AND NOT
 SELECT c.file_path, c.row_no, c.cells[1] AS id FROM r c
 WHERE c.sheet = 1 AND NOT EXISTS (SELECT 1 FROM par WHERE par.file_path = c.file_path AND par.id = c.cells[1])
 """
+
+DEEP_MERGE_SQL = f"""
+WITH {_TIMES}, b AS (SELECT x.*, t.ft FROM {_d.books()} x LEFT JOIN t ON t.path = x.file_path),
+k AS (
+  SELECT id, flatten(list(authors ORDER BY ft ASC NULLS LAST, file_path, element_no)) AS authors,
+    last(title ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE title IS NOT NULL) AS title,
+    last(genre ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE genre IS NOT NULL) AS genre,
+    last(price ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE price IS NOT NULL) AS price,
+    last(publish_date ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE publish_date IS NOT NULL)
+      AS publish_date,
+    last(description ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE description IS NOT NULL)
+      AS description,
+    last(series_name ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE series_name IS NOT NULL)
+      AS series_name,
+    last(series_index ORDER BY ft ASC NULLS LAST, file_path, element_no) FILTER (WHERE series_index IS NOT NULL)
+      AS series_index,
+    bool_or(has_series) AS has_series, count(*) AS elements
+  FROM b WHERE id IS NOT NULL GROUP BY id
+  UNION ALL
+  SELECT id, authors, title, genre, price, publish_date, description, series_name, series_index, has_series, 1
+  FROM b WHERE id IS NULL)
+SELECT id, authors, title, genre, price, publish_date, description,
+       CASE WHEN has_series THEN struct_pack(name := series_name, "index" := series_index) END AS series, elements
+FROM k
+"""

@@ -555,3 +555,36 @@ PASSTHROUGH_FIELD_SQL = f"""
 SELECT file_path, element_no, CASE WHEN has_series THEN struct_pack(name := series_name, "index" := series_index) END
   AS label_value FROM {_d.books()} b
 """
+
+from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_COMMENT_FEED_SQL,  # noqa: E402
+                    LOAD_DEPENDENT_FEED_SQL, LOAD_JPCAR_FEED_SQL, LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL,
+                    _comment_source, _ledger_source)
+
+_PREFIX = ("country || '_' || CASE WHEN multilanguage THEN coalesce(language, '') || '_' ELSE '' END || owner || '_' "
+           "|| coalesce(id_prefix, '')")
+
+GENERATE_ID_SQL = "SELECT m.market_id, a.file_path, a.row, " + _PREFIX + " AS prefix, " \
+    "(" + _PREFIX + ") || substr(sha256(a.file_path || '#' || CAST(a.row AS VARCHAR)), 1, 32) AS _id FROM (" + \
+    " UNION ALL ".join(f"SELECT '{mid}' AS mid, file_path, CAST({rc} AS BIGINT) AS row FROM ({sql}) x" for mid, rc, sql in [
+        ("m_au", "row_no", LOAD_PERSON_FEED_SQL), ("m_ca", "line_no", LOAD_COMMENT_FEED_SQL),
+        ("m_fr", "row_no", LOAD_CAR_LISTING_FEED_SQL), ("m_jp", "row_no", LOAD_JPCAR_FEED_SQL),
+        ("m_us", "element_no", LOAD_BOOK_CATALOG_SQL), ("m_nz", "line_no", LOAD_LEDGER_FIXED_WIDTH_SQL)]) + \
+    ") a JOIN markets m ON m.market_id = a.mid"
+
+
+def _strict_part(entity: str, source: str, accepted_sql: str, row: str, checks: list[tuple[str, str]]) -> str:
+    cond = " ".join(f"WHEN NOT {_d.blank('s.' + raw)} AND a.{name} IS NULL THEN '{name}'" for name, raw in checks)
+    return (f"SELECT '{entity}' AS entity, a.file_path, CAST(a.{row} AS BIGINT) AS row, CASE {cond} END AS field "
+            f"FROM ({accepted_sql}) a JOIN {source} s ON s.file_path = a.file_path AND s.{row} = a.{row}")
+
+
+STRICT_CAST_REJECTS_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _strict_part("person", _d.sheet_rows("acme/au/", 0), LOAD_PERSON_FEED_SQL, "row_no", [("age", "cells[6]")]),
+    _strict_part("dependent", _d.sheet_rows("acme/au/", 2), LOAD_DEPENDENT_FEED_SQL, "row_no", [("members", "cells[2]")]),
+    _strict_part("car", _d.sheet_rows("kestrel/fr/", 0), LOAD_CAR_LISTING_FEED_SQL, "row_no",
+                 [("running", "cells[6]"), ("engine_capacity", "cells[12]"), ("body_type", "cells[13]")]),
+    _strict_part("jpcar", _d.sheet_rows("kestrel/jp/", 0), LOAD_JPCAR_FEED_SQL, "row_no",
+                 [("year_produced", "cells[7]"), ("has_warranty", "cells[13]")]),
+    _strict_part("automobile", _comment_source(), LOAD_COMMENT_FEED_SQL, "line_no",
+                 [("date", "f[6]"), ("session", "f[12]")]),
+]) + ") x WHERE field IS NOT NULL"

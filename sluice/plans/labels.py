@@ -119,3 +119,20 @@ SELECT r.file_path, r.row_no,
            AND (starts_with(r.file_path, m.live_prefix) OR starts_with(r.file_path, m.dark_prefix)), false) AS picked
 FROM mapping_rows r, (SELECT * FROM markets WHERE market_id = 'm_ca') m
 """
+
+from .routing import _CLASSIFIED  # noqa: E402
+
+CHECK_SHEET_SHAPE_SQL = f"""
+WITH paths AS (SELECT DISTINCT path, market_id FROM {_CLASSIFIED} c
+               WHERE feed_no IS NOT NULL AND starts_with(event_type, 'ObjectCreated')
+                 AND market_id IN ('m_au', 'm_fr', 'm_jp')),
+sheets AS (SELECT * FROM (VALUES ('m_au', 0, 3), ('m_au', 1, 2), ('m_au', 2, 2), ('m_fr', 0, 4), ('m_jp', 0, 2))
+           v(market_id, sheet, mandatory)),
+shape AS (SELECT file_path, sheet, count(*) AS data_rows, max(len(cells)) AS width FROM {_d.sheet_rows('', None)} r
+          GROUP BY file_path, sheet)
+SELECT p.path AS file_path, CAST(s.sheet AS INTEGER) AS sheet, coalesce(sh.data_rows, 0) AS data_rows,
+       CAST(coalesce(sh.width, 0) AS INTEGER) AS width, CAST(s.mandatory AS INTEGER) AS mandatory,
+       coalesce(sh.data_rows, 0) = 0 AS empty, coalesce(sh.width, 0) < s.mandatory AS narrow
+FROM paths p JOIN sheets s ON s.market_id = p.market_id
+LEFT JOIN shape sh ON sh.file_path = p.path AND sh.sheet = s.sheet
+"""
