@@ -48,27 +48,43 @@ def new_versions(notices: DataFrame, routes, markets, done: DataFrame) -> DataFr
     return versions.join(done.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
 
 
+# New paths per micro-batch up to this count are pushed into the content scans as a literal
+# filter (row-group pruning); beyond it a semi-join is used instead.
+MAX_PUSHED_PATHS = 10_000
+
+
+def _restrict(df: DataFrame, paths: DataFrame, path_list: list[str] | None) -> DataFrame:
+    if path_list is not None:
+        return df.where(F.col("file_path").isin(path_list))
+    return df.join(paths, "file_path", "left_semi")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str, state_dir: str) -> None:
-    """Load the batch's new file versions and record them in the ledger (idempotent per batch id)."""
+    """Load the batch's new file versions and record them in the ledger (idempotent per batch id).
+
+    Only the content of the new paths is mapped: a bounded list of paths is
+    pushed into the scans; a larger one is applied as a semi-join.
+    """
     markets, routes = load_markets(spark, tables_dir), load_routes(spark, tables_dir)
     done = _ledger(spark, state_dir).where(F.col("batch_id") < batch_id)
     fresh = new_versions(batch, routes, markets, done).persist()
     paths = fresh.select(F.col("path").alias("file_path")).distinct()
+    few = paths.limit(MAX_PUSHED_PATHS + 1).collect()
+    path_list = [r.file_path for r in few] if len(few) <= MAX_PUSHED_PATHS else None
     counts = []
-    for mid, job in MARKET_LOADS.items():
-        accepted = load_feed(spark, tables_dir, job, markets).accepted.join(paths, "file_path", "left_semi")
-        accepted.write.mode("overwrite").parquet(
-            os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}"))
-        counts.append(spark.read.parquet(os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}"))
-                      .groupBy(F.col("file_path").alias("path")).agg(F.count(F.lit(1)).alias("records")))
+    for job in MARKET_LOADS.values():
+        accepted = _restrict(load_feed(spark, tables_dir, job, markets).accepted, paths, path_list)
+        target = os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}")
+        accepted.write.mode("overwrite").parquet(target)
+        counts.append(spark.read.parquet(target).groupBy(F.col("file_path").alias("path"))
+                      .agg(F.count(F.lit(1)).alias("records")))
     per_path = counts[0]
     for c in counts[1:]:
         per_path = per_path.unionByName(c)
     rows = fresh.join(per_path, "path", "left").select(
         "path", "modification_time", "market_id", "channel", "first_event_id",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), F.lit(batch_id).cast("bigint")
-        .alias("batch_id"))
-    rows.drop("batch_id").write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"batch_id={batch_id}"))
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
+    rows.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"batch_id={batch_id}"))
     fresh.unpersist()
 
 
