@@ -37,8 +37,11 @@ def _unquote(field: Column) -> Column:
 def split_record(record: Column | str) -> Column:
     """Decoded fields of one record, with missing-value tokens as null."""
     rec = strip_carriage_return(record)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1)
-    return F.transform(F.transform(raw, _unquote), lambda v: F.when(~v.isin(*NA_TOKENS), v))
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1), _unquote)
+    # Records without a quote character split on every comma.
+    plain = F.split(rec, ",", -1)
+    raw = F.when(rec.contains('"'), quoted).otherwise(plain)
+    return F.transform(raw, lambda v: F.when(~v.isin(*NA_TOKENS), v))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line", width: int = 13,
