@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_dir
 from ..streaming.arrival import loaded_versions, run_ingest
 from ..streaming.feed_sets import batch_states, run_feed_sets
+from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_JPCAR_FEED_SQL,
+                    LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL)
+from .routing import _CLASSIFIED
 
 
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +29,6 @@ def await_feed_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL, over the raw tables registered by name.
 
-from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_JPCAR_FEED_SQL,  # noqa: E402
-                    LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL)
-from .routing import _CLASSIFIED  # noqa: E402
 
 INGEST_ON_ARRIVAL_SQL = f"""
 WITH v AS (SELECT path, modification_time, market_id, channel, min(event_id) AS first_event_id FROM {_CLASSIFIED} c

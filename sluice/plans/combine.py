@@ -10,7 +10,9 @@ from ..operators import combine as C
 from ..operators.ordering import BLOCK_ROWS, file_times, first_per_key, number_within, with_file_order
 from ..sources.tables import read_table, sheet_data_rows
 from ..sources.xml import parse_book
+from . import duck as _d
 from .feeds import DEPENDENT, OCCUPATION, PERSON, load_feed
+from .loads import LOAD_DEPENDENT_FEED_SQL, LOAD_OCCUPATION_FEED_SQL, LOAD_PERSON_FEED_SQL
 from .markets import load_markets
 
 AU = "acme/au/"
@@ -210,8 +212,6 @@ def adjust_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL, over the raw tables registered by name.
 
-from . import duck as _d  # noqa: E402
-from .loads import LOAD_DEPENDENT_FEED_SQL, LOAD_OCCUPATION_FEED_SQL, LOAD_PERSON_FEED_SQL  # noqa: E402
 
 _TIMES = ("t AS (SELECT path, max(modification_time) AS ft FROM feed_files "
           "WHERE starts_with(event_type, 'ObjectCreated') GROUP BY path)")

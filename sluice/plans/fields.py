@@ -29,7 +29,11 @@ from ..sources.delimited import parse_records
 from ..sources.fixed_width import is_header, slice_field
 from ..sources.tables import read_table, sheet_data_rows, spread_small_input
 from ..sources.xml import parse_book
+from . import duck as _d
 from .feeds import BOOKS, CAR, COMMENT, DEPENDENT, JPCAR, LEDGER, PERSON, load_feed
+from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_COMMENT_FEED_SQL,
+                    LOAD_DEPENDENT_FEED_SQL, LOAD_JPCAR_FEED_SQL, LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL,
+                    _comment_source)
 from .markets import load_markets
 
 AU, FR, JP = "acme/au/", "kestrel/fr/", "kestrel/jp/"
@@ -355,7 +359,6 @@ def generate_id(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL, over the raw tables registered by name.
 
-from . import duck as _d  # noqa: E402
 
 IS_BLANK_SQL = f"""
 SELECT file_path, row_no, CAST(p AS INTEGER) AS position, cells[p + 1] AS value, {_d.blank('cells[p + 1]')} AS blank
@@ -556,9 +559,6 @@ SELECT file_path, element_no, CASE WHEN has_series THEN struct_pack(name := seri
   AS label_value FROM {_d.books()} b
 """
 
-from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_COMMENT_FEED_SQL,  # noqa: E402
-                    LOAD_DEPENDENT_FEED_SQL, LOAD_JPCAR_FEED_SQL, LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL,
-                    _comment_source, _ledger_source)
 
 _PREFIX = ("country || '_' || CASE WHEN multilanguage THEN coalesce(language, '') || '_' ELSE '' END || owner || '_' "
            "|| coalesce(id_prefix, '')")

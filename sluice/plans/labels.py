@@ -9,7 +9,9 @@ from ..functions.blank import is_blank
 from ..operators.combine import ordered_list
 from ..operators.routing import anchored
 from ..sources.tables import file_name, read_table, sheet_data_rows
+from . import duck as _d
 from .markets import load_markets
+from .routing import _CLASSIFIED
 
 
 def _rows(spark, data_dir):
@@ -86,7 +88,6 @@ def check_sheet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Expected results in DuckDB SQL, over the raw tables registered by name.
 
-from . import duck as _d  # noqa: E402
 
 NORMALIZE_FLAGS_SQL = """
 SELECT file_path, row_no, coalesce(upper(mandatory) = 'YES', false) AS mandatory,
@@ -120,7 +121,6 @@ SELECT r.file_path, r.row_no,
 FROM mapping_rows r, (SELECT * FROM markets WHERE market_id = 'm_ca') m
 """
 
-from .routing import _CLASSIFIED  # noqa: E402
 
 CHECK_SHEET_SHAPE_SQL = f"""
 WITH paths AS (SELECT DISTINCT path, market_id FROM {_CLASSIFIED} c

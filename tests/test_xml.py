@@ -42,7 +42,9 @@ def test_read_xml_records_matches_elementtree(spark, request, which):
 
 def test_book_acceptance(spark, odd):
     src = pq.read_table(f"{odd}/book_elements.parquet").to_pylist()
-    blank = lambda v: v is None or v.strip() == "" or v in ("NaN", "nan")
+    def blank(v):
+        return v is None or v.strip() == "" or v in ("NaN", "nan")
+
     want = set()
     for r in src:
         b = expected_book(r["xml"])
