@@ -148,3 +148,19 @@ def test_split_record_matches_reference_splitter(spark):
     got = [r[0] for r in spark.createDataFrame([(r,) for r in records], "v string")
            .select(split_record("v")).collect()]
     assert got == [python_split(r) for r in records]
+
+
+def test_split_record_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    records = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet='ab ,"\n\r', max_size=20))
+    def collect(r):
+        records.append(r)
+
+    collect()
+    got = [r[0] for r in spark.createDataFrame([(r,) for r in records], "v string").select(split_record("v")).collect()]
+    assert got == [python_split(r) for r in records]
