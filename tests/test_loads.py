@@ -72,3 +72,35 @@ def test_shared_sheet_scan_equals_per_feed_loads(spark, request, which):
             "file_path", F.lit(job.entity).alias("entity"), F.col("row_no").alias("row"), "channel", "_error_field")
         per_feed = c if per_feed is None else per_feed.unionByName(c)
     assert sorted(map(tuple, shared.collect()), key=repr) == sorted(map(tuple, per_feed.collect()), key=repr)
+
+
+def test_to_document_holds_exactly_the_set_fields(spark, odd):
+    import json
+
+    from sluice.plans import fields
+    docs = {(r.file_path, r.row_no): json.loads(r.document) for r in fields.to_document(spark, odd).collect()}
+    names = {"_id": "_id", "id": "id", "firstName": "first_name", "lastName": "last_name", "fullName": "full_name",
+             "gender": "gender", "country": "country", "age": "age", "brands": "brands", "owner": "owner"}
+    for r in loads.load_person_feed(spark, odd).collect():
+        want = {k: r[v] for k, v in names.items() if r[v] is not None}
+        assert docs[(r.file_path, r.row_no)] == want
+
+
+def test_file_ledger_statuses(spark, small):
+    from sluice.plans import routing
+    ready = {(r.market_id, r.directory, r.token): r.ready for r in routing.feed_readiness(spark, small).collect()}
+    with_rows = {r.file_path for r in loads.load_report(spark, small).collect()}
+    ledger = routing.file_ledger(spark, small).collect()
+    by_batch = {}
+    for r in ledger:
+        d, name = r.path.rsplit("/", 1)
+        token = name.split("_", 3)[3].rsplit(".", 1)[0] if name.count("_") >= 3 else ""
+        by_batch.setdefault((r.market_id, d, token), []).append(r)
+    for key, rows in by_batch.items():
+        want = "waiting" if not ready[key] else (
+            "processed" if all(x.path in with_rows for x in rows) else "rejected")
+        for x in rows:
+            assert x.status == want
+            assert (x.archive_name is None) == (want == "waiting")
+            if x.archive_name:
+                assert x.archive_name.endswith("-" + x.path.rsplit("/", 1)[1]) and x.archive_name[:17].isdigit()
