@@ -91,3 +91,16 @@ def zip_nested_lists(first: Column, second: Column, names: tuple[str, str], inne
             F.get(first, i).alias(a), F.struct(F.get(second, i).alias(inner)).alias(b)))
 
     return F.when(first.isNotNull(), zipped(first)).when(second.isNotNull(), zipped(second))
+
+
+def extract_path(c: Column, path: str) -> Column:
+    """Follow a dotted path through nested records; a missing step gives null.
+
+    Spark resolves a field of an array of records element-wise, so a
+    repeated step maps the rest of the path over its elements
+    (``authors.name`` on an array of records gives the array of names).
+    """
+    out = c
+    for step in path.split("."):
+        out = out.getField(step)
+    return out

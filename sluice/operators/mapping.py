@@ -91,3 +91,44 @@ def split_valid(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of a mapped frame."""
     ok = F.col("_error_field").isNull()
     return mapped.where(ok).drop("_error_field"), mapped.where(~ok)
+
+
+_INTEGRAL = r"\A *[+-]?[0-9]+ *\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+
+def conform_value(c: Column, target) -> Column:
+    """``c`` as ``target`` type when it is a literal of that type, else null.
+
+    Integers take optional surrounding spaces, a sign and ASCII digits (in
+    range); doubles a decimal or exponent literal; booleans ``true``/``false``
+    in any case with surrounding spaces; other types use Spark's ``try_cast``.
+    """
+    from pyspark.sql import types as T
+    if isinstance(target, T.StringType):
+        return c.cast("string")
+    if isinstance(target, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return F.when(c.rlike(_INTEGRAL), F.trim(c).try_cast(target))
+    if isinstance(target, (T.DoubleType, T.FloatType)):
+        return F.when(c.rlike(_DECIMAL), c.try_cast(target))
+    if isinstance(target, T.BooleanType):
+        low = F.lower(F.trim(c))
+        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    return c.try_cast(target)
+
+
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Give a table of text columns an explicit schema; non-literals become null.
+
+    Columns of ``schema`` missing from ``df`` are added as nulls; other columns are dropped.
+    """
+    current = {f.name: f.dataType for f in df.schema.fields}
+
+    def one(f):
+        if f.name not in current:
+            return F.lit(None).cast(f.dataType)
+        if current[f.name] == f.dataType:
+            return F.col(f.name)
+        return conform_value(F.col(f.name).cast("string"), f.dataType)
+
+    return df.select(*[one(f).alias(f.name) for f in schema.fields])

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.blank import blank_to_null, is_blank
 from ..functions.dates import day_name as weekday_name
@@ -23,6 +24,7 @@ from ..functions.text import (clean_string as strip_affixes, join_list as joined
                               rejoin_items, split_list as words_of, split_literal, split_to_structs as structs_of,
                               zip_lists)
 from ..operators.mapping import Field, map_fields, split_valid
+from ..operators.mapping import conform_schema as conform
 from ..operators.mapping import missing_fields as missing_of
 from ..operators.ordering import file_times, number_within
 from ..sources.delimited import parse_records
@@ -91,29 +93,26 @@ def read_xml_path(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file_path", "element_no", F.col("author_no").cast("int"), "book_id", "author")
 
 
+JPCAR_SCHEMA = T.StructType([
+    T.StructField("manufacturer_name", T.StringType()), T.StructField("model_name", T.StringType()),
+    T.StructField("transmission", T.StringType()), T.StructField("color", T.StringType()),
+    T.StructField("odometer_value", T.LongType()), T.StructField("year_produced", T.IntegerType()),
+    T.StructField("engine_fuel", T.StringType()), T.StructField("engine_has_gas", T.BooleanType()),
+    T.StructField("engine_type", T.StringType()), T.StructField("engine_capacity", T.DoubleType()),
+    T.StructField("body_type", T.StringType()), T.StructField("has_warranty", T.BooleanType()),
+])
+# Cell position of each jp stock column (position 2 is unused).
+JPCAR_POSITIONS = (0, 1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12)
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """jp car rows with an explicit typed schema; values that are not literals of the type are null."""
     rows = sheet_data_rows(spark, data_dir, JP, None, drop_blank=False)
-    spaced_int = r"\A *[+-]?[0-9]+ *\z"
-
-    def whole(i, t):
-        c = _cell(i)
-        return F.when(c.rlike(spaced_int), F.trim(c).try_cast(t))
-
-    def boolean(i):
-        low = F.lower(F.trim(_cell(i)))
-        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-
-    num = _cell(10)
-    return rows.select(
-        "file_path", "row_no",
-        _cell(0).alias("manufacturer_name"), _cell(1).alias("model_name"), _cell(3).alias("transmission"),
-        _cell(4).alias("color"), whole(5, "bigint").alias("odometer_value"),
-        whole(6, "int").alias("year_produced"), _cell(7).alias("engine_fuel"),
-        boolean(8).alias("engine_has_gas"), _cell(9).alias("engine_type"),
-        F.when(num.rlike(r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"),
-               num.try_cast("double")).alias("engine_capacity"),
-        _cell(11).alias("body_type"), boolean(12).alias("has_warranty"))
+    named = rows.select("file_path", "row_no", *[_cell(i).alias(f.name)
+                                                 for i, f in zip(JPCAR_POSITIONS, JPCAR_SCHEMA.fields)])
+    typed = conform(named, T.StructType([T.StructField("file_path", T.StringType()),
+                                         T.StructField("row_no", T.LongType()), *JPCAR_SCHEMA.fields]))
+    return typed
 
 
 # --- blank tests and validation ---------------------------------------------

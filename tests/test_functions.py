@@ -164,3 +164,35 @@ def test_split_record_property(spark):
     collect()
     got = [r[0] for r in spark.createDataFrame([(r,) for r in records], "v string").select(split_record("v")).collect()]
     assert got == [python_split(r) for r in records]
+
+
+def test_conform_schema(spark):
+    from pyspark.sql import types as T
+
+    from sluice.operators.mapping import conform_schema
+    df = spark.createDataFrame([(" 12 ", "1.5e3", " TRUE ", "x"), ("1.0", " 2", "yes", None), ("-7", "abc", "false", "y")],
+                               "a string, b string, c string, d string")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("c", T.BooleanType()), T.StructField("d", T.StringType()),
+                           T.StructField("e", T.IntegerType())])
+    got = [tuple(r) for r in conform_schema(df, schema).collect()]
+    assert got == [(12, 1500.0, True, "x", None), (None, None, None, None, None), (-7, None, False, "y", None)]
+
+
+def test_extract_path_maps_over_arrays(spark):
+    from sluice.functions.text import extract_path
+    df = spark.createDataFrame([({"a": {"b": "x"}, "list": [{"name": "p"}, {"name": "q"}]},)],
+                               "r struct<a: struct<b: string>, list: array<struct<name: string>>>")
+    row = df.select(extract_path(F.col("r"), "a.b"), extract_path(F.col("r"), "list.name")).first()
+    assert tuple(row) == ("x", ["p", "q"])
+
+
+def test_reader_registry(spark, tmp_path):
+    from sluice.sources import READERS, read_feed_files, register_reader
+    (tmp_path / "ledger.dat").write_text("ID    NAME\n123456Name\n")
+    assert read_feed_files(spark, "fixed", str(tmp_path / "ledger.dat")).count() == 2
+    register_reader("upper", lambda s, paths, **_: s.createDataFrame([("X",)], "v string"))
+    try:
+        assert read_feed_files(spark, "upper", "ignored").first().v == "X"
+    finally:
+        READERS.pop("upper")
