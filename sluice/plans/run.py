@@ -6,8 +6,8 @@ outputs under a target root:
 * ``<root>/<channel>/<collection>/version=<run>``: the new state of each
   collection: the stored rows outside the market's replace scope plus the
   accepted records (an empty load leaves the scope's rows in place);
-* ``<root>/audit/rejects/run=<run>`` and ``<root>/audit/report/run=<run>``:
-  rejected rows with their messages, and per-file counts.
+* ``<root>/audit/rejects`` and ``<root>/audit/report``, partitioned by ``run_id``:
+  rejected rows with their messages, and per-file counts (a rerun replaces its own partition).
 
 New versions are written next to the old ones, so a failed run leaves the
 previous state readable; the caller points readers at the new version once
@@ -17,12 +17,13 @@ every write has finished.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.rules import apply_rules, for_entity
-from ..operators.store import replace_scope, scope_predicate, write_version
+from ..operators.store import append_to_audit, replace_scope, scope_predicate, write_version
 from ..sources.tables import read_table
 from .feeds import FEEDS, load_feed
 from .loads import COLLECTIONS
@@ -76,8 +77,10 @@ def run_feed(spark: SparkSession, tables_dir: str, market_id: str, target_root:
             docs = to_documents(incoming, entity, coll, market.doc_prefix, ld.job.row_col)
             new_state = replace_scope(existing, docs, scope, has_input)
             write_version(new_state, os.path.join(target_root, channel, coll), run_id)
-        write_version(ld.rejects_with_messages(), os.path.join(target_root, "audit", "rejects", entity), run_id)
-        write_version(ld.report(), os.path.join(target_root, "audit", "report", entity), run_id)
+    rejects = [ld.rejects_with_messages() for ld in loads]
+    reports = [ld.report() for ld in loads]
+    append_to_audit(reduce(DataFrame.unionByName, rejects), os.path.join(target_root, "audit", "rejects"), run_id)
+    append_to_audit(reduce(DataFrame.unionByName, reports), os.path.join(target_root, "audit", "report"), run_id)
     received = None
     for ld in loads:
         c = entities[ld.job.entity].groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(

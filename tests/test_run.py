@@ -22,7 +22,8 @@ def test_run_feed_replaces_only_the_scope(spark, small, tmp_path):
     outside = stored.where(~scope_predicate(m, "car", "live", None, "and")).count()
     written = spark.read.parquet(os.path.join(root, "live", "car", "version=r1"))
     assert written.count() == outside + got.get("live/car", 0)
-    rejects = spark.read.parquet(os.path.join(root, "audit", "rejects", "car", "version=r1"))
+    rejects = spark.read.parquet(os.path.join(root, "audit", "rejects")).where(
+        (F.col("run_id") == "r1") & (F.col("entity") == "car"))
     assert rejects.count() == load_feed(spark, small, FEEDS["car"]).rejected.count()
 
 
