@@ -52,10 +52,12 @@ def to_documents(records: DataFrame, entity: str, collection: str, prefix: str,
 
 
 def run_feed(spark: SparkSession, tables_dir: str, market_id: str, target_root: str, run_id: str,
-             after_rules: list | None = None) -> DataFrame:
+             after_rules: list | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Load every feed of a market, replace its slice of each collection and write the audit tables.
 
-    Returns per written target the number of rows it received from this run.
+    ``existing`` is the current state of the collections (default: the stored
+    documents table). Returns per written target the number of rows it
+    received from this run.
     """
     markets = load_markets(spark, tables_dir)
     market = markets[market_id]
@@ -63,7 +65,7 @@ def run_feed(spark: SparkSession, tables_dir: str, market_id: str, target_root:
     loads = [load_feed(spark, tables_dir, j, markets) for j in jobs]
     entities = apply_rules({ld.job.entity: ld.accepted for ld in loads}, after=after_rules or [
         for_entity(ld.job.entity, lambda df: df) for ld in loads])
-    stored = read_table(spark, tables_dir, "stored_documents")
+    stored = existing if existing is not None else read_table(spark, tables_dir, "stored_documents")
     cycles = {lc.entity: lc for lc in market.lifecycles}
     for ld in loads:
         entity, coll = ld.job.entity, COLLECTIONS[ld.job.entity]

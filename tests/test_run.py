@@ -35,3 +35,14 @@ def test_read_all_csv_keeps_every_file(spark, tmp_path):
     (d / "two.csv").write_text('id,name\n3,"multi\nline"\n')
     rows = sorted((r.id, r.name) for r in read_all_csv(spark, str(d)).collect())
     assert rows == [(1, "x, y"), (2, 'say "hi"'), (3, "multi\nline")]
+
+
+def test_loading_twice_equals_loading_once(spark, small, tmp_path):
+    root = str(tmp_path / "target")
+    run_feed(spark, small, "m_fr", root, "r1")
+    first = spark.read.parquet(os.path.join(root, "live", "car", "version=r1"))
+    run_feed(spark, small, "m_fr", root, "r2", existing=first)
+    second = spark.read.parquet(os.path.join(root, "live", "car", "version=r2"))
+    cols = ["doc_id", "collection", "channel", "business_id", "body"]
+    assert first.count() == second.count()
+    assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
