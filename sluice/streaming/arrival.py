@@ -53,7 +53,8 @@ def new_versions(notices: DataFrame, routes, markets, done: DataFrame) -> DataFr
 MAX_PUSHED_PATHS = 10_000
 
 
-def _restrict(df: DataFrame, paths: DataFrame, path_list: list[str] | None) -> DataFrame:
+def restrict_to_paths(df: DataFrame, paths: DataFrame, path_list: list[str] | None) -> DataFrame:
+    """Rows of ``df`` whose file_path is among ``paths``: a pushed literal filter when the list is known."""
     if path_list is not None:
         return df.where(F.col("file_path").isin(path_list))
     return df.join(paths, "file_path", "left_semi")
@@ -73,7 +74,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
     path_list = [r.file_path for r in few] if len(few) <= MAX_PUSHED_PATHS else None
     counts = []
     for job in MARKET_LOADS.values():
-        accepted = _restrict(load_feed(spark, tables_dir, job, markets).accepted, paths, path_list)
+        accepted = restrict_to_paths(load_feed(spark, tables_dir, job, markets).accepted, paths, path_list)
         target = os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}")
         accepted.write.mode("overwrite").parquet(target)
         counts.append(spark.read.parquet(target).groupBy(F.col("file_path").alias("path"))

@@ -6,7 +6,9 @@ Spark's state store (``applyInPandasWithState``) remembers the first notice
 of each required feed across triggers and restarts; when both are present the
 batch is released with the event id that completed it, and never again.
 Every trigger writes the batches it changed; the latest row per batch is the
-current state, and waiting batches show which file is still missing.
+current state, and waiting batches show which file is still missing. A batch
+released in a trigger has its comment file loaded in that same trigger (a
+replayed trigger rewrites only its own folders).
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.routing import batch_token, classify
+from ..plans.feeds import COMMENT, load_feed
 from ..plans.markets import load_markets, load_routes
 from ..sources.tables import directory_of, file_name
-from .arrival import NOTICE_SCHEMA
+from .arrival import MAX_PUSHED_PATHS, NOTICE_SCHEMA, restrict_to_paths
 
 OUT_SCHEMA = ("directory string, token string, channel string, comments_path string, labels_path string, "
-              "ready boolean, released_event_id bigint")
+              "ready boolean, released_event_id bigint, released_now boolean")
 STATE_SCHEMA = ("comments_path string, comments_event bigint, labels_path string, labels_event bigint, "
                 "released_event_id bigint")
 
@@ -42,13 +45,15 @@ def _update(key, batches, state):
                 cp, ce = path, eid
             elif feed_no == 1 and (le is None or eid < le):
                 lp, le = path, eid
+    released_now = False
     if rel is None and ce is not None and le is not None:
         rel = max(ce, le)
+        released_now = True
     state.update((cp, ce, lp, le, rel))
     channel = "dark" if "_dark" in directory else "live"
     yield pd.DataFrame([{"directory": directory, "token": token, "channel": channel, "comments_path": cp,
                          "labels_path": lp, "ready": cp is not None and lp is not None,
-                         "released_event_id": rel}])
+                         "released_event_id": rel, "released_now": released_now}])
 
 
 def batch_notices(notices: DataFrame, routes, markets, market_id: str) -> DataFrame:
@@ -76,7 +81,14 @@ def run_feed_sets(spark: SparkSession, notices_dir: str, tables_dir: str, state_
     out = os.path.join(state_dir, "batches")
 
     def sink(df, batch_id):
+        df = df.persist()
         df.write.mode("overwrite").parquet(os.path.join(out, f"trigger={batch_id}"))
+        released = df.where("released_now").select(F.col("comments_path").alias("file_path"))
+        few = released.limit(MAX_PUSHED_PATHS + 1).collect()
+        paths = [r.file_path for r in few] if len(few) <= MAX_PUSHED_PATHS else None
+        accepted = restrict_to_paths(load_feed(spark, tables_dir, COMMENT, markets).accepted, released, paths)
+        accepted.write.mode("overwrite").parquet(os.path.join(state_dir, "loaded", f"trigger={batch_id}"))
+        df.unpersist()
 
     q = (updates.writeStream.foreachBatch(sink).outputMode("update")
          .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
@@ -86,6 +98,11 @@ def run_feed_sets(spark: SparkSession, notices_dir: str, tables_dir: str, state_
 def batch_states(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current state of every batch: the row written by its latest trigger."""
     rows = spark.read.parquet(os.path.join(state_dir, "batches"))
-    cols = [c for c in rows.columns if c not in ("directory", "token", "trigger")]
+    cols = [c for c in rows.columns if c not in ("directory", "token", "trigger", "released_now")]
     return rows.groupBy("directory", "token").agg(F.max_by(F.struct(*cols), "trigger").alias("s")) \
         .select("directory", "token", "s.*")
+
+
+def loaded_comments(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Comment records loaded from released batches, with the trigger that loaded them."""
+    return spark.read.parquet(os.path.join(state_dir, "loaded"))

@@ -62,3 +62,18 @@ def test_feed_sets_release_once_across_restarts(spark, small, tmp_path):
     assert {k for k, r in got.items() if r.ready} == ready
     for r in got.values():
         assert (r.released_event_id is not None) == r.ready
+
+
+def test_released_batches_are_loaded_once(spark, small, tmp_path):
+    from sluice.plans.loads import load_comment_feed
+    from sluice.streaming.feed_sets import loaded_comments
+    src, state = str(tmp_path / "notices"), str(tmp_path / "state")
+    for name, t in split_notices(small, src, 3):
+        pq.write_table(t, name)
+    run_feed_sets(spark, src, small, state, max_files_per_trigger=1)
+    run_feed_sets(spark, src, small, state, max_files_per_trigger=1)
+    released = [r.comments_path for r in batch_states(spark, state).collect() if r.ready]
+    got = loaded_comments(spark, state)
+    assert got.count() == got.select("file_path", "line_no").distinct().count()
+    want = load_comment_feed(spark, small).where(F.col("file_path").isin(released))
+    assert got.count() == want.count()
