@@ -196,3 +196,9 @@ def test_reader_registry(spark, tmp_path):
         assert read_feed_files(spark, "upper", "ignored").first().v == "X"
     finally:
         READERS.pop("upper")
+
+
+def test_zip_nested_lists_keeps_positions(spark):
+    df = spark.createDataFrame([(["a", "", "c"], ["u"])], "n array<string>, u array<string>")
+    out = df.select(S.zip_nested_lists(F.col("n"), F.col("u"), ("name", "image"), "url")).first()[0]
+    assert [(x.name, x.image.url) for x in out] == [("a", "u"), ("", None), ("c", None)]
