@@ -12,7 +12,7 @@ from ..sources.tables import read_table, sheet_data_rows
 from ..sources.xml import parse_book
 from . import duck as _d
 from .feeds import DEPENDENT, OCCUPATION, PERSON, load_feed
-from .loads import LOAD_DEPENDENT_FEED_SQL, LOAD_OCCUPATION_FEED_SQL, LOAD_PERSON_FEED_SQL
+from .loads import LOAD_DEPENDENT_FEED_SQL, LOAD_OCCUPATION_FEED_SQL, LOAD_PERSON_FEED_SQL, sheet_outcomes
 from .markets import load_markets
 
 AU = "acme/au/"
@@ -178,12 +178,11 @@ def order_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     entity) gets the count of everything before it from a small table of
     per-file counts.
     """
-    persons, occ, deps = _loads(spark, data_dir)
-    recs = (persons.select("channel", "file_path", "row_no", F.lit("person").alias("entity"), F.lit(0).alias("priority"))
-            .unionByName(occ.select("channel", "file_path", "row_no", F.lit("occupation").alias("entity"),
-                                    F.lit(1).alias("priority")))
-            .unionByName(deps.select("channel", "file_path", "row_no", F.lit("dependent").alias("entity"),
-                                     F.lit(2).alias("priority"))))
+    priority = {"person": 0, "occupation": 1, "dependent": 2}
+    outcomes = sheet_outcomes(spark, data_dir).where(
+        F.col("_error_field").isNull() & F.col("entity").isin(*priority))
+    prio = F.create_map(*[F.lit(x) for kv in priority.items() for x in kv])[F.col("entity")]
+    recs = outcomes.select("channel", "file_path", F.col("row").alias("row_no"), "entity", prio.alias("priority"))
     times = file_times(_notices(spark, data_dir))
     numbered = number_within(recs, ["channel", "file_path", "priority"], "row_no", out="_in", start=0,
                              block=BLOCK_ROWS)
