@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.blank import is_blank
 from ..operators.combine import ordered_list
 from ..operators.routing import anchored
+from ..operators.store import write_version
 from ..sources.tables import file_name, read_table, sheet_data_rows
 from . import duck as _d
 from .markets import load_markets
@@ -51,6 +52,14 @@ def mapping_document(spark: SparkSession, data_dir: str) -> DataFrame:
         "mapping_table")
 
 
+def write_mapping_documents(spark: SparkSession, data_dir: str, target_root: str, version: str) -> str:
+    """Write one JSON document per mapping file to the mapping collection as a new version."""
+    docs = mapping_document(spark, data_dir).select(
+        "file_path", F.to_json(F.struct("routing_id", "brand", F.col("mapping_table").alias("mappingTable")))
+        .alias("body"))
+    return write_version(docs, target_root, version)
+
+
 def filter_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rows from the ca market's label feed (picked) and from all other feeds."""
     m = load_markets(spark, data_dir)["m_ca"]
