@@ -39,7 +39,7 @@ r AS (SELECT file_path, count(*) AS n FROM (
         SELECT file_path FROM ({LOAD_PERSON_FEED_SQL}) UNION ALL SELECT file_path FROM ({LOAD_CAR_LISTING_FEED_SQL})
         UNION ALL SELECT file_path FROM ({LOAD_JPCAR_FEED_SQL}) UNION ALL SELECT file_path FROM ({LOAD_BOOK_CATALOG_SQL})
         UNION ALL SELECT file_path FROM ({LOAD_LEDGER_FIXED_WIDTH_SQL})) GROUP BY file_path)
-SELECT v.path, v.modification_time, v.market_id, v.channel, v.first_event_id, coalesce(r.n, 0) AS records
+SELECT v.path, timezone('UTC', v.modification_time) AS modification_time, v.market_id, v.channel, v.first_event_id, coalesce(r.n, 0) AS records
 FROM v LEFT JOIN r ON r.file_path = v.path
 """
 

@@ -523,7 +523,8 @@ COMPARE_DATES_SQL = f"""
 WITH arrived AS (
   SELECT path, min(modification_time) AS t FROM feed_files WHERE starts_with(event_type, 'ObjectCreated') GROUP BY path)
 SELECT d.file_path, d.line_no,
-  CAST(trunc((epoch_us(a.t) - epoch_us(CAST({_d.iso_stamp('d.f[3]')} AS TIMESTAMPTZ))) / 1000000.0) AS BIGINT) AS lag_seconds
+  CAST(trunc((epoch_us(a.t) - epoch_us(timezone('UTC', {_d.iso_stamp('d.f[3]')}))) / 1000000.0) AS BIGINT)
+  AS lag_seconds
 FROM {_d.delimited()} d LEFT JOIN arrived a ON a.path = d.file_path
 """
 
