@@ -105,7 +105,7 @@ def test_fixed_width_slices(spark):
 
 
 def python_split(record):
-    """Reference splitter, one character at a time."""
+    """Brute-force splitter, one character at a time."""
     if record.endswith("\r"):
         record = record[:-1]
     fields, i, n = [], 0, len(record)
@@ -142,7 +142,7 @@ def python_split(record):
     return [None if f in na else f for f in fields]
 
 
-def test_split_record_matches_reference_splitter(spark):
+def test_split_record_matches_brute_force_splitter(spark):
     records = ['a,"b,""c",,"uncl, x', 'name,"he said ""hi"" then",3', ',', '"a"b,c', 'x,"multi\nline",y\r',
                '"', 'a,b,', '"",NA,n/a, sp ', 'é,"ü, 😀",#N/A', '"x""']
     got = [r[0] for r in spark.createDataFrame([(r,) for r in records], "v string")

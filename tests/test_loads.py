@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluice.plans import loads
 from sluice.plans.feeds import FEEDS, load_feed
 
-from .oracle import assert_same, duck
+from .sql_check import assert_same, duck
 
 CASES = [
     (loads.load_person_feed, loads.LOAD_PERSON_FEED_SQL),
