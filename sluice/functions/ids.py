@@ -25,7 +25,11 @@ def lineage_suffix(*parts: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 
 
-def document_id(prefix: str | Column, *lineage: Column) -> Column:
-    """Prefix plus a rerun-stable lineage suffix."""
+def document_id(prefix: str | Column, *lineage: Column, random: bool = False) -> Column:
+    """Prefix plus a rerun-stable lineage suffix, or (``random=True``) a random UUID.
+
+    Random ids differ between reruns and between retries of a failed task, so
+    they suit only loads whose output is written once and never recomputed.
+    """
     p = F.lit(prefix) if isinstance(prefix, str) else prefix
-    return F.concat(p, lineage_suffix(*lineage))
+    return F.concat(p, F.uuid() if random else lineage_suffix(*lineage))

@@ -76,3 +76,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: Column | str, value_col
     o = F.col(order) if isinstance(order, str) else order
     packed = F.min_by(F.struct(*[F.col(c) for c in value_cols]), o).alias("_first")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col("_first")[c].alias(c) for c in value_cols])
+
+
+def dedupe_by_keys(df: DataFrame, keys: list[str], order: str, ignore_case: bool = False) -> DataFrame:
+    """The first row (smallest ``order``) per composite key, optionally comparing keys without case.
+
+    Rows keep their own values; only the comparison is case-folded.
+    """
+    folded = {f"_k{i}": (F.upper(F.col(k)) if ignore_case else F.col(k)) for i, k in enumerate(keys)}
+    return first_per_key(df.withColumns(folded), list(folded), order, df.columns).select(*df.columns)

@@ -71,8 +71,8 @@ def attach_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_at_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted au person's occupations placed at profile.work.occupations."""
     nested = nest_children(spark, data_dir)
-    profile = F.struct(F.struct(F.col("occupations").alias("occupations")).alias("work"))
-    return nested.select("file_path", "row_no", "id", profile.alias("profile"))
+    placed = C.attach_at_path(nested, "profile", "work.occupations", F.col("occupations"))
+    return placed.select("file_path", "row_no", "id", "profile")
 
 
 def person_with_household(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,3 +202,35 @@ def test_zip_nested_lists_keeps_positions(spark):
     df = spark.createDataFrame([(["a", "", "c"], ["u"])], "n array<string>, u array<string>")
     out = df.select(S.zip_nested_lists(F.col("n"), F.col("u"), ("name", "image"), "url")).first()[0]
     assert [(x.name, x.image.url) for x in out] == [("a", "u"), ("", None), ("c", None)]
+
+
+def test_attach_at_path_creates_missing_parents(spark):
+    from sluice.operators.combine import attach_at_path
+    df = spark.createDataFrame([(None, 1), ({"work": {"x": 1}, "other": 2}, 2), ({"work": None, "other": 3}, 3)],
+                               "p struct<work: struct<x: int>, other: int>, k int")
+    out = {r.k: r.p.asDict(recursive=True) for r in attach_at_path(df, "p", "work.tags", F.array(F.lit("a")))
+           .collect()}
+    assert out == {1: {"work": {"x": None, "tags": ["a"]}, "other": None},
+                   2: {"work": {"x": 1, "tags": ["a"]}, "other": 2},
+                   3: {"work": {"x": None, "tags": ["a"]}, "other": 3}}
+    fresh = attach_at_path(df.drop("p"), "q", "a.b", F.lit(5)).first().q
+    assert fresh.a.b == 5
+
+
+def test_copy_value_and_dedupe_by_keys(spark):
+    from sluice.functions.dates import copy_value
+    from sluice.operators.ordering import dedupe_by_keys
+    df = spark.createDataFrame([("2020-1-2", "keep"), ("bad", "keep"), (None, "keep"), ("  ", "keep")],
+                               "src string, dst string")
+    got = [r[0] for r in df.select(copy_value(F.col("src"), F.col("dst"), "date", "dd/MM/yyyy")).collect()]
+    assert got == ["02/01/2020", "keep", "keep", "keep"]
+    rows = spark.createDataFrame([("a", "X", 2), ("A", "x", 1), ("b", "y", 3)], "k1 string, k2 string, o int")
+    kept = sorted(tuple(r) for r in dedupe_by_keys(rows, ["k1", "k2"], "o", ignore_case=True).collect())
+    assert kept == [("A", "x", 1), ("b", "y", 3)]
+    assert dedupe_by_keys(rows, ["k1", "k2"], "o").count() == 3
+
+
+def test_random_ids_option(spark):
+    df = spark.range(3).select(S.document_id("p_", F.col("id"), random=True).alias("i"))
+    ids = [r.i for r in df.collect()]
+    assert len(set(ids)) == 3 and all(i.startswith("p_") for i in ids)
