@@ -64,12 +64,24 @@ class Market:
         return self.dark_prefix if channel == "dark" else self.live_prefix
 
 
+_CONFIG_CACHE: dict[tuple[str, str, str], list] = {}
+
+
 def _config_rows(spark: SparkSession, data_dir: str, name: str):
-    df = read_table(spark, data_dir, name)
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table {name} has more than {MAX_CONFIG_ROWS} rows")
-    return rows
+    """Rows of a configuration table, read once per application and folder (see ``forget_config``)."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    if key not in _CONFIG_CACHE:
+        df = read_table(spark, data_dir, name)
+        rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
+        if len(rows) > MAX_CONFIG_ROWS:
+            raise ValueError(f"configuration table {name} has more than {MAX_CONFIG_ROWS} rows")
+        _CONFIG_CACHE[key] = rows
+    return _CONFIG_CACHE[key]
+
+
+def forget_config() -> None:
+    """Drop cached configuration so the next job reads the tables again."""
+    _CONFIG_CACHE.clear()
 
 
 def load_markets(spark: SparkSession, data_dir: str) -> dict[str, Market]:
