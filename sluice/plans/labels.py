@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.blank import is_blank
 from ..operators.combine import ordered_list
-from ..operators.routing import anchored
+from ..operators.routing import anchored, classify
 from ..operators.store import write_version
 from ..sources.tables import file_name, read_table, sheet_data_rows
 from . import duck as _d
-from .markets import load_markets
+from .markets import load_markets, load_routes
 from .routing import _CLASSIFIED
 
 
@@ -75,8 +75,6 @@ def check_sheet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     Expected sheets come from the notices (so listed files with no rows at all
     appear); shapes come from one aggregate over the worksheet rows.
     """
-    from ..operators.routing import classify
-    from .markets import load_routes
     expected_sheets = {"m_au": [(0, 3), (1, 2), (2, 2)], "m_fr": [(0, 4)], "m_jp": [(0, 2)]}
     notices = read_table(spark, data_dir, "feed_files").where(F.col("event_type").startswith("ObjectCreated"))
     cls = classify(notices, load_routes(spark, data_dir), load_markets(spark, data_dir))

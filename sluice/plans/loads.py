@@ -13,11 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.mapping import null_message
+from ..functions.blank import all_blank
+from ..operators.mapping import field_error, null_message
+from ..sources.channels import channel_column
+from ..sources.tables import read_table
+from . import duck
 from .feeds import (BOOKS, CAR, COMMENT, DEPENDENT, FEEDS, JPCAR, LEDGER, OCCUPATION, PERSON, FeedLoad,
                     load_feed)
 from .markets import load_markets
-from ..sources.tables import read_table
 
 # Collection that receives each entity.
 COLLECTIONS = {
@@ -82,17 +85,12 @@ def sheet_outcomes(spark: SparkSession, data_dir: str, markets=None) -> DataFram
     Each row is assigned to its feed by path prefix and sheet, and its first
     failing field is picked by the feed's mapping, all in one projection.
     """
-    from functools import reduce as _reduce
-
-    from ..functions.blank import all_blank
-    from ..operators.mapping import field_error
-    from ..sources.channels import channel_column
     markets = markets or load_markets(spark, data_dir)
     jobs = [j for j in FEEDS.values() if j.source == "sheet"]
     hits = [(j, F.col("file_path").startswith(markets[j.market_id].path_prefix) & (F.col("sheet") == j.sheet))
             for j in jobs]
     rows = read_table(spark, data_dir, "sheet_rows").where(
-        (F.col("row_no") >= 1) & _reduce(lambda a, b: a | b, [h for _, h in hits]))
+        (F.col("row_no") >= 1) & reduce(lambda a, b: a | b, [h for _, h in hits]))
     rows = rows.dropDuplicates(["file_path", "sheet", "row_no"]).where(~all_blank("cells"))
     entity, error = F, F
     for j, h in hits:
@@ -173,7 +171,6 @@ def _market_sql(market_id: str) -> str:
 
 def _feed_sql(job, source: str, value_of) -> str:
     """SELECT of accepted records for a feed whose raw values come from ``value_of(field)``."""
-    from . import duck
     row = job.row_col
     mand = [duck.blank(value_of(f)) for f in job.fields if f.mandatory]
     conv = {"string": duck.nullif_blank, "int": duck.to_int, "float": duck.to_float, "raw": lambda x: x}
@@ -190,7 +187,6 @@ def _feed_sql(job, source: str, value_of) -> str:
 
 
 def _sheet_feed_sql(job, prefix: str) -> str:
-    from . import duck
     return _feed_sql(job, duck.sheet_rows(prefix, job.sheet), lambda f: f"s.cells[{f.source + 1}]")
 
 
@@ -202,7 +198,6 @@ LOAD_JPCAR_FEED_SQL = _sheet_feed_sql(JPCAR, "kestrel/jp/")
 
 
 def _comment_source() -> str:
-    from . import duck
     rec = duck.record("line")
     return (f"(SELECT file_path, line_no, {duck.fields('line')} AS f FROM comment_lines "
             f"WHERE line_no >= 1 AND length({rec}) > 0 AND starts_with(file_path, 'acme/ca/'))")
@@ -228,7 +223,6 @@ def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _book_source() -> str:
-    from . import duck
     joined = ("CASE WHEN len(list_filter(authors, lambda a: a IS NOT NULL)) > 0 THEN "
               "array_to_string(list_filter(authors, lambda a: a IS NOT NULL), ', ') END")
     return (f"(SELECT file_path, element_no, {joined} AS b_author, title AS b_title, genre AS b_genre, "
@@ -241,7 +235,6 @@ LOAD_BOOK_CATALOG_SQL = _feed_sql(BOOKS, _book_source(), lambda f: f"s.{f.source
 
 def _outcomes_sql() -> str:
     """Every candidate of the eight feeds with its first failing field, as SQL."""
-    from . import duck
     sources = {
         "person": (duck.sheet_rows("acme/au/", 0), lambda f: f"s.cells[{f.source + 1}]"),
         "occupation": (duck.sheet_rows("acme/au/", 1), lambda f: f"s.cells[{f.source + 1}]"),
