@@ -234,3 +234,20 @@ def test_random_ids_option(spark):
     df = spark.range(3).select(S.document_id("p_", F.col("id"), random=True).alias("i"))
     ids = [r.i for r in df.collect()]
     assert len(set(ids)) == 3 and all(i.startswith("p_") for i in ids)
+
+
+def test_mapping_from_config(spark):
+    from sluice.operators.mapping import fields_from_config, map_fields, split_valid
+    # Made-up mapping document and rows for the test.
+    mapping = [
+        {"target": "id", "source": {"index": 0}, "validations": {"mandatory": True}},
+        {"target": "firstName", "column": "first_name", "source": {"index": 1}, "validations": {"mandatory": "true"}},
+        {"target": "gender", "source": {"index": 2, "defaultValue": "U"}},
+        {"target": "age", "type": "int", "source": {"index": 3}},
+        {"target": "origin", "source": {"value": "sheet"}},
+    ]
+    rows = spark.createDataFrame([(["P1", "Ann", "", "3.9"],), (["P2", " ", "F", "x"],), (["P3", "Bo"],)],
+                                 "cells array<string>")
+    ok, bad = split_valid(map_fields(rows, fields_from_config(mapping), keep=[]))
+    assert sorted(tuple(r) for r in ok.collect()) == [("P1", "Ann", "U", 3, "sheet"), ("P3", "Bo", "U", None, "sheet")]
+    assert [r._error_field for r in bad.collect()] == ["firstName"]
