@@ -30,11 +30,14 @@ def routed(path: Column, routes: list[Route], attr: str) -> Column:
 
 def market_of(path: Column, channel: Column, markets: dict[str, Market]) -> Column:
     """The market whose folder for ``channel`` is the path's folder (with trailing '/')."""
-    pairs = []
+    folders: dict[str, str] = {}
     for m in markets.values():
-        pairs += [F.lit("live|" + m.live_prefix), F.lit(m.market_id),
-                  F.lit("dark|" + m.dark_prefix), F.lit(m.market_id)]
-    lookup = F.create_map(*pairs)
+        # The first market listed for a folder owns it; a map literal cannot repeat a key.
+        folders.setdefault("live|" + m.live_prefix, m.market_id)
+        folders.setdefault("dark|" + m.dark_prefix, m.market_id)
+    if not folders:
+        return F.lit(None).cast("string")
+    lookup = F.create_map(*[F.lit(x) for kv in folders.items() for x in kv])
     return F.try_element_at(lookup, F.concat(channel, F.lit("|"), directory_of(path)))
 
 
