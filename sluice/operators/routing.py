@@ -43,13 +43,14 @@ def market_of(path: Column, channel: Column, markets: dict[str, Market]) -> Colu
 
 def feed_number(name: Column, market_id: Column, markets: dict[str, Market]) -> Column:
     """0-based position of the market's first required feed whose pattern matches the name's start."""
+    none = F.lit(None).cast("int")
     out = F
     for m in markets.values():
         inner = F
         for i, f in enumerate(m.required_feeds):
             inner = inner.when(name.rlike(anchored(f.file_pattern)), F.lit(i))
-        out = out.when(market_id == m.market_id, inner.otherwise(F.lit(None).cast("int")))
-    return out.otherwise(F.lit(None).cast("int"))
+        out = out.when(market_id == m.market_id, inner.otherwise(none) if m.required_feeds else none)
+    return out.otherwise(none) if markets else none
 
 
 def classify(notices: DataFrame, routes: list[Route], markets: dict[str, Market], path: str = "path") -> DataFrame:

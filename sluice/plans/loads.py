@@ -149,7 +149,7 @@ def market_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and channel: files with candidates and summed total, passed, failed."""
     markets = load_markets(spark, data_dir)
     rep = load_report(spark, data_dir)
-    m_id, chan = F, F
+    m_id, chan = F.when(F.lit(False), F.lit(None).cast("string")), F.when(F.lit(False), F.lit(None).cast("string"))
     for m in markets.values():
         for ch in ("live", "dark"):
             hit = F.col("file_path").startswith(m.prefix_of(ch))

@@ -251,3 +251,14 @@ def test_mapping_from_config(spark):
     ok, bad = split_valid(map_fields(rows, fields_from_config(mapping), keep=[]))
     assert sorted(tuple(r) for r in ok.collect()) == [("P1", "Ann", "U", 3, "sheet"), ("P3", "Bo", "U", None, "sheet")]
     assert [r._error_field for r in bad.collect()] == ["firstName"]
+
+
+def test_routing_with_sparse_configuration(spark):
+    from sluice.operators.routing import classify
+    from sluice.plans.markets import Market
+    bare = Market("m_x", ("x",), "x", "xx", "X", None, None, None, "x/xx/in/", "x/xx/_darkin/", (), ())
+    notices = spark.createDataFrame([("x/xx/in/a.csv",), ("y/yy/in/b.csv",)], "path string")
+    rows = {r.path: (r.market_id, r.feed_no, r.valid, r.job_name) for r in classify(notices, [], {"m_x": bare}).collect()}
+    assert rows == {"x/xx/in/a.csv": ("m_x", None, False, None), "y/yy/in/b.csv": (None, None, False, None)}
+    none = {r.path: r.market_id for r in classify(notices, [], {}).collect()}
+    assert none == {"x/xx/in/a.csv": None, "y/yy/in/b.csv": None}
