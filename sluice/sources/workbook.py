@@ -119,3 +119,72 @@ def read_workbooks(spark: SparkSession, paths: str | list[str], glob: str = "*.x
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(roots).select("path", "content"))
     return files.mapInArrow(_parse_batches, WORKBOOK_SCHEMA)
+
+
+def _list_workbooks(root: str, glob: str) -> list[str]:
+    """Workbook files under ``root`` (a file or a folder, local or any filesystem pyarrow knows)."""
+    import fnmatch
+
+    from pyarrow import fs as pafs
+    filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+    info = filesystem.get_file_info(base)
+    if info.type == pafs.FileType.File:
+        return [root]
+    scheme = root[: root.index("://") + 3] if "://" in root else ""
+    found = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
+    return sorted(scheme + f.path for f in found
+                  if f.type == pafs.FileType.File and fnmatch.fnmatch(f.base_name, glob))
+
+
+def _read_bytes(path: str) -> bytes:
+    from pyarrow import fs as pafs
+    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    with filesystem.open_input_file(inner) as fh:
+        return fh.read()
+
+
+try:
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+except ImportError:
+    DataSource = None
+
+
+if DataSource is not None:
+    class WorkbookDataSource(DataSource):
+        """``spark.read.format("xlsx_feed").option("paths", "a,b").load()``: one partition per workbook.
+
+        Unlike the ``binaryFile`` route, folder names starting with '_' are
+        listed too, so staging folders need no special handling.
+        """
+
+        @classmethod
+        def name(cls):
+            return "xlsx_feed"
+
+        def schema(self):
+            return WORKBOOK_SCHEMA
+
+        def reader(self, schema):
+            return _WorkbookReader(self.options)
+
+    class _WorkbookReader(DataSourceReader):
+        def __init__(self, options):
+            raw = options.get("paths") or options.get("path") or ""
+            self.roots = [p.strip() for p in raw.split(",") if p.strip()]
+            self.glob = options.get("glob", "*.xlsx")
+
+        def partitions(self):
+            files = [f for r in self.roots for f in _list_workbooks(r, self.glob)]
+            return [InputPartition(f) for f in files]
+
+        def read(self, partition):
+            path = partition.value
+            for row in workbook_rows(path, _read_bytes(path)):
+                yield row
+
+
+def register_workbook_source(spark: SparkSession) -> None:
+    """Make ``format("xlsx_feed")`` available in this session."""
+    if DataSource is None:
+        raise RuntimeError("this Spark version has no Python data sources")
+    spark.dataSource.register(WorkbookDataSource)

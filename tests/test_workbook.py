@@ -45,3 +45,15 @@ def test_reader_decodes_cells_and_keeps_sheet_order(spark, tmp_path):
 def test_cell_helpers():
     assert column_index("A1") == 0 and column_index("Z9") == 25 and column_index("AA10") == 26
     assert decode_text("a_x000D_b") == "a\rb" and decode_text("plain") == "plain"
+
+
+def test_python_data_source_reads_staging_folders(spark, tmp_path):
+    from sluice.sources.workbook import register_workbook_source
+    staged = tmp_path / "_darkfeed"
+    staged.mkdir()
+    build(str(staged / "book.xlsx"))
+    register_workbook_source(spark)
+    got = spark.read.format("xlsx_feed").option("paths", str(tmp_path)).load()
+    via_files = read_workbooks(spark, str(staged))
+    assert sorted((r.sheet, r.row_no, tuple(r.cells)) for r in got.collect()) == \
+        sorted((r.sheet, r.row_no, tuple(r.cells)) for r in via_files.collect())
