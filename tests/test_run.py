@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.store import scope_predicate
@@ -46,3 +47,24 @@ def test_loading_twice_equals_loading_once(spark, small, tmp_path):
     cols = ["doc_id", "collection", "channel", "business_id", "body"]
     assert first.count() == second.count()
     assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("market_id", ["m_au", "m_ca", "m_fr", "m_jp", "m_us", "m_nz"])
+def test_every_market_replaces_only_its_scope(spark, small, tmp_path, market_id):
+    from sluice.plans.loads import COLLECTIONS
+    root = str(tmp_path / "t")
+    run_feed(spark, small, market_id, root, "r1")
+    m = load_markets(spark, small)[market_id]
+    cycles = {lc.entity: lc for lc in m.lifecycles}
+    stored = read_table(spark, small, "stored_documents")
+    for job in [j for j in FEEDS.values() if j.market_id == market_id]:
+        coll = COLLECTIONS[job.entity]
+        accepted = load_feed(spark, small, job).accepted
+        for ch in ("live", "dark"):
+            lc = cycles.get(job.entity)
+            scope = scope_predicate(m, coll, ch, lc.filter if lc else None, lc.predicate if lc else "and")
+            existing = stored.where((F.col("collection") == coll) & (F.col("channel") == ch))
+            incoming = accepted.where(F.col("channel") == ch).count()
+            want = existing.count() if incoming == 0 else existing.where(~scope).count() + incoming
+            written = spark.read.parquet(os.path.join(root, ch, coll, "version=r1"))
+            assert written.count() == want, (job.entity, ch)
