@@ -55,3 +55,15 @@ def test_book_acceptance(spark, odd):
             want.add((r["file_path"], r["element_no"]))
     got = {(r.file_path, r.element_no) for r in loads.load_book_catalog(spark, odd).collect()}
     assert got == want
+
+
+def test_malformed_element_is_rejected_not_fatal(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.sources.xml import parse_book
+    # Made-up, deliberately broken elements for the test.
+    df = spark.createDataFrame([('<book id="x"><title>T</title>',), ("not xml",), ('<book id="y"><title>&bad;</title></book>',)],
+                               "xml string")
+    rows = df.select(parse_book(F.col("xml")).alias("b")).select("b.*").collect()
+    assert len(rows) == 3
+    assert all(r.authors == [] for r in rows)
