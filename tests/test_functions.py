@@ -262,3 +262,40 @@ def test_routing_with_sparse_configuration(spark):
     assert rows == {"x/xx/in/a.csv": ("m_x", None, False, None), "y/yy/in/b.csv": (None, None, False, None)}
     none = {r.path: r.market_id for r in classify(notices, [], {}).collect()}
     assert none == {"x/xx/in/a.csv": None, "y/yy/in/b.csv": None}
+
+
+def python_to_int(s):
+    """Brute-force integer conversion: decimal number with optional sign, fraction and exponent, truncated."""
+    import re
+    import unicodedata
+    if s is None:
+        return None
+    t = "".join(str(unicodedata.digit(c)) if unicodedata.category(c) == "Nd" else c for c in s).strip()
+    if re.fullmatch(r"[+-]?[0-9]+", t):
+        v = int(t)
+    elif re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        f = float(t)
+        if f != f or f in (float("inf"), float("-inf")):
+            return None
+        v = int(f)
+    else:
+        return None
+    return v if -(2 ** 63) <= v < 2 ** 63 else None
+
+
+def test_to_int_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet="0123456789.eE+- １٣\t", max_size=12))
+    def collect(v):
+        values.append(v)
+
+    collect()
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(S.to_int("v")).collect()]
+    want = [python_to_int(v) for v in values]
+    bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
+    assert not bad, bad[:5]
