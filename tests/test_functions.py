@@ -299,3 +299,23 @@ def test_to_int_property(spark):
     want = [python_to_int(v) for v in values]
     bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
     assert not bad, bad[:5]
+
+
+def test_is_blank_property(spark):
+    import sys
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    spaces = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
+    values = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.one_of(st.none(), st.text(alphabet=spaces + "aN0n", max_size=6), st.sampled_from(["NaN", "nan", "NAN"])))
+    def collect(v):
+        values.append(v)
+
+    collect()
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(S.is_blank("v")).collect()]
+    want = [v is None or v.strip() == "" or v in ("NaN", "nan") for v in values]
+    assert got == want
