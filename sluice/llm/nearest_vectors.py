@@ -7,7 +7,7 @@ that are not much farther than the nearest. Long lists and many queries meet in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .tables import stored
 from .vector_index import Graph, balanced_centroids, lifted
 
 SAMPLE_ROWS = 20_000
@@ -22,8 +23,8 @@ LIST_ROWS = 200
 MAX_LISTS = 4096
 COPIES = 4
 BOUNDARY = 1.15
-PROBES = 48
-PROBE_RATIO = 2.5
+RECALL = 0.96
+TUNING_QUERIES = 400
 BLOCK_ROWS = 4096
 
 
@@ -35,8 +36,57 @@ def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -
         F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Graph, float, int] | None:
-    """Centroid graph, longest length and dimension, fitted on at most ``sample_rows`` vectors.
+@dataclass(frozen=True)
+class Index:
+    """The centroid graph, the length that vectors are lifted to, their dimension, and how far a query looks:
+    at most ``probes`` lists, none beyond ``ratio`` times the distance of the nearest.
+
+    ``usual`` is the typical squared distance to the nearest centroid. It stands in for smaller
+    ones, so a vector that lies on a centroid still reaches the lists around it.
+    """
+
+    graph: Graph
+    longest: float
+    dimension: int
+    usual: float
+    probes: int = 1
+    ratio: float = 1.0
+
+    def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lists that store each vector, and which of them hold it."""
+        found, gap = self.graph.search(lifted(vectors, self.longest), COPIES)
+        return found, gap <= BOUNDARY**2 * np.maximum(gap[:, :1], self.usual)
+
+    def lists_for(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lists that each query reads, nearest first, and which of them are near enough."""
+        scaled = queries * (self.longest / np.sqrt((queries**2).sum(1)))[:, None]
+        found, gap = self.graph.search(np.concatenate((scaled, np.zeros((len(queries), 1))), 1), self.probes)
+        return found, gap <= self.ratio**2 * np.maximum(gap[:, :1], self.usual)
+
+
+def tuned(index: Index, rows: np.ndarray, count: int, recall: float = RECALL) -> Index:
+    """Choose the fewest lists, and the smallest distance ratio, that hold ``recall`` of the true neighbours in ``rows``."""
+    lists = len(index.graph.centroids)
+    queries = rows[:TUNING_QUERIES]
+    wide = replace(index, probes=lists, ratio=np.inf)
+    score = queries @ rows.T
+    score[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
+    true = np.argsort(-score, axis=1)[:, :min(count, len(rows) - 1)]
+    if not true.size:
+        return wide
+    found, gap = wide.graph.search(np.concatenate((
+        queries * (index.longest / np.sqrt((queries**2).sum(1)))[:, None], np.zeros((len(queries), 1))), 1), lists)
+    place = np.full((len(queries), lists), lists)
+    np.put_along_axis(place, found, np.arange(found.shape[1])[None, :], 1)
+    held, holds = index.lists_of(rows)
+    first = np.where(holds[true], place[np.arange(len(queries))[:, None, None], held[true]], lists).min(2)
+    probes = int(np.quantile(first, (1 + recall) / 2, method="higher")) + 1
+    far = np.sqrt(np.take_along_axis(gap, np.minimum(first, gap.shape[1] - 1), 1) / np.maximum(gap[:, :1], max(index.usual, 1e-12)))
+    return replace(index, probes=min(probes, lists), ratio=float(np.quantile(far, (1 + recall) / 2, method="higher")))
+
+
+def build_index(vectors: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> Index | None:
+    """Fit the index on at most ``sample_rows`` vectors, for searches of ``count`` neighbours.
 
     The number of lists follows the number of vectors up to ``MAX_LISTS``. Only vectors of the
     commonest dimension can be compared; the others take no part. None without any vector.
@@ -50,26 +100,26 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Gra
     rows = np.array(sample.toArrow()["vector"].to_pylist(), float)
     lists = min(MAX_LISTS, max(1, common["rows"] // LIST_ROWS))
     distinct = np.unique(lifted(rows, common["longest"]), axis=0)
-    return Graph.over(balanced_centroids(np.random.default_rng(0).permutation(distinct), lists)), common["longest"], common["size"]
+    distinct = np.random.default_rng(0).permutation(distinct)
+    graph = Graph.over(balanced_centroids(distinct, lists))
+    usual = float(np.median(graph.search(distinct[:TUNING_QUERIES], 1)[1]))
+    index = Index(graph, common["longest"], common["size"], usual)
+    return tuned(index, distinct[:, :-1], count)
 
 
-def _with_lists(vectors: DataFrame, index: tuple[Graph, float, int], queries: bool) -> DataFrame:
+def _with_lists(vectors: DataFrame, index: Index, queries: bool) -> DataFrame:
     """``vectors`` once for every posting list that stores them or, for queries, that they read."""
-    graph, longest, dimension = index
-    most, ratio = (PROBES, PROBE_RATIO) if queries else (COPIES, BOUNDARY)
 
     @F.arrow_udf("array<int>")
     def lists(values: pa.Array) -> pa.Array:
-        rows = np.asarray(values.flatten(), float).reshape(-1, dimension)
-        if queries:
-            rows = rows * (longest / np.sqrt((rows**2).sum(1)))[:, None]
-        rows = np.concatenate((rows, np.zeros((len(rows), 1))), 1) if queries else lifted(rows, longest)
-        found = [np.concatenate(part) for part in zip(*(
-            graph.search(rows[k:k + 2000], most) for k in range(0, len(rows), 2000)))]
-        near = found[1] <= ratio**2 * found[1][:, :1] + 1e-12
-        return pa.array([which[keep] for which, keep in zip(found[0].astype(np.int32), near)], pa.list_(pa.int32()))
+        rows = np.asarray(values.flatten(), float).reshape(-1, index.dimension)
+        chosen: list[np.ndarray] = []
+        for k in range(0, len(rows), 2000):
+            found, keep = (index.lists_for if queries else index.lists_of)(rows[k:k + 2000])
+            chosen += [which[near] for which, near in zip(found.astype(np.int32), keep)]
+        return pa.array(chosen, pa.list_(pa.int32()))
 
-    return vectors.where(F.size("vector") == dimension).select("id", "vector", F.explode(lists("vector")).alias("list"))
+    return vectors.where(F.size("vector") == index.dimension).select("id", "vector", F.explode(lists("vector")).alias("list"))
 
 
 def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -86,7 +136,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     Both inputs come from ``usable``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. Rows sharing an id count as one candidate, with their best score.
     """
-    index = build_index(vectors)
+    index = build_index(vectors, count)
     schema = "query_id long, vec_id long, score double"
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -99,9 +149,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
         return placed.select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias(own),
                              F.explode(F.expr("sequence(0, repeats - 1)")).alias(other), "id", "vector")
 
-    stored, asked = _with_lists(vectors, index, False), _with_lists(queries, index, True)
-    left = blocked(stored, "part", "turn", asked).groupBy("list", "part", "turn")
-    right = blocked(asked, "turn", "part", stored).groupBy("list", "part", "turn")
+    postings = stored(_with_lists(vectors, index, False), "postings")
+    asked = stored(_with_lists(queries, index, True), "probes")
+    left = blocked(postings, "part", "turn", asked).groupBy("list", "part", "turn")
+    right = blocked(asked, "turn", "part", postings).groupBy("list", "part", "turn")
 
     def best(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         if not len(rows) or not len(wanted):
