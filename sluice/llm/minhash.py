@@ -65,4 +65,4 @@ def promising(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
 
 def first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The first band in which two signatures agree, for row pairs that agree in one."""
-    return (a == b).reshape(len(a), -1, BAND_HASHES).all(2).argmax(1)
+    return (a == b).reshape(len(a), HASHES // BAND_HASHES, BAND_HASHES).all(2).argmax(1)
