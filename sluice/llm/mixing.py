@@ -138,7 +138,9 @@ def _taken_spans(rows: DataFrame, weights: Sequence[float], seed: int) -> DataFr
     covering = placed.select("row", "number", "start", "size", F.explode(F.expr(
         f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block")).where("size > 0")
     first = F.col("block") * BLOCK_WORDS - F.col("start")
-    spans = covering.join(_drawn_blocks(spark, sources, seed), ["number", "block"]).select(
+    # Spark takes the slots for a tiny table, as they come from a few rows; the hint keeps them from being broadcast.
+    drawn = _drawn_blocks(spark, sources, seed).hint("merge")
+    spans = covering.join(drawn, ["number", "block"]).select(
         "row", "pass", F.greatest(first, F.lit(0)).alias("low"), F.least(first + BLOCK_WORDS, "size").alias("high"))
     return numbered.join(spans, "row", "left")
 
