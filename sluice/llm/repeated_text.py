@@ -29,7 +29,8 @@ from .words import range_hashes, text_slices
 LENGTH = 100
 ANCHOR = 24
 REACH = LENGTH - ANCHOR
-SORTED_TEXTS = 64
+SORTED_TEXTS = 8
+BATCH_ROWS = 8_000
 PART_ROWS = 20_000
 LAST = 2**63 - 1
 FOUND = "order long, low long, high long, anchor long, around binary"
@@ -161,7 +162,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain(batches, [None]):
         if batch is not None:
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) < 5_000:
+            if sum(b.num_rows for b in waiting) < BATCH_ROWS:
                 continue
         if not waiting:
             return
@@ -170,11 +171,38 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.concatenate(([True], (np.diff(keys) != 0).any(0))) if len(table) else np.zeros(0, bool)
         end = len(new) if batch is None or not len(new) else int(np.flatnonzero(new)[-1])
         waiting = table.slice(end).to_batches()
-        if end:
-            yield from _repeats(table.slice(0, end), np.cumsum(new[:end]))
+        group, low = np.cumsum(new[:end]), 0
+        while low < end:
+            high = int(np.searchsorted(group, group[min(low + BATCH_ROWS, end) - 1], "right"))
+            yield from _distinct_repeats(table.slice(low, high - low), group[low:high])
+            low = high
+
+
+def _distinct_repeats(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Report equal surroundings of an anchor at once and compare the distinct ones.
+
+    Equal strings have their anchor at the same place, so surroundings that differ from no
+    others of their anchor hold nothing more to find.
+    """
+    _, _, data, offsets = next(text_slices(table["around"], 1 << 40))
+    content = range_hashes(data, offsets[:-1], offsets[1:])
+    order, low, high = (table[c].to_numpy() for c in ("order", "low", "high"))
+    sort = np.lexsort((low, order, content, group))
+    first = np.concatenate(([True], (np.diff(group[sort]) != 0) | (np.diff(content[sort]) != 0)))
+    earliest = sort[first][np.cumsum(first) - 1]
+    again = sort[(order[sort] != order[earliest]) | (low[sort] != low[earliest])]
+    again = again[high[again] - low[again] >= LENGTH]
+    yield pa.RecordBatch.from_arrays([pa.array(order[again]), pa.array(low[again]), pa.array(high[again]),
+                                      pa.nulls(len(again), pa.binary())], ["order", "low", "high", "string"])
+    kept = np.sort(sort[first])
+    several = np.bincount(group[kept] - group[0])[group[kept] - group[0]] > 1
+    kept = kept[several | (table["parts"].to_numpy()[kept] > 1)]
+    if len(kept):
+        yield from _repeats(table.take(pa.array(kept)), group[kept])
 
 
 def _repeats(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Compare all strings of distinct surroundings, sorted by group."""
     _, _, data, offsets = next(text_slices(table["around"], 1 << 40))
     order, start, parts = (table[c].to_numpy() for c in ("order", "low", "parts"))
     text, at, code = _equal_strings(group, data, offsets)
