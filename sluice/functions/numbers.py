@@ -32,6 +32,7 @@ UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_table()
 
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+PLAIN_FRACTION = r"\A[+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+)\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 # Tokens read as booleans, ignoring case.
 TRUE_TOKENS = ("1", "true", "y", "yes", "x")
@@ -47,13 +48,14 @@ def to_int(c: Column | str) -> Column:
     """Parse a decimal number and truncate it toward zero as a bigint.
 
     Surrounding whitespace, a sign, Unicode decimal digits, a fraction and an
-    exponent are allowed. Whole numbers are cast exactly; others go through a
-    double. Anything else, infinities and values beyond 64 bits give null.
+    exponent are allowed. Every digit counts: no value passes through a double.
+    Anything else, infinities and values beyond 64 bits give null.
     """
     s = strip_space(ascii_digits(c))
     return (
         F.when(s.rlike(WHOLE_NUMBER), s.try_cast("bigint"))
-        .when(s.rlike(DECIMAL_NUMBER), s.try_cast("double").try_cast("bigint"))
+        .when(s.rlike(PLAIN_FRACTION), F.regexp_replace(s, r"^([+-]?)([0-9]*)\..*$", "$10$2").try_cast("bigint"))
+        .when(s.rlike(DECIMAL_NUMBER), s.try_cast("decimal(38,10)").try_cast("bigint"))
     )
 
 

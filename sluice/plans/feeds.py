@@ -28,7 +28,7 @@ from ..operators.mapping import Field, map_fields, null_message, split_valid
 from ..operators.ordering import number_within
 from ..sources.delimited import parse_records
 from ..sources.fixed_width import is_header, slice_field
-from ..sources.tables import channel_of, read_table, sheet_data_rows, spread_small_input
+from ..sources.tables import channel_of, read_table, sheet_data_rows
 from ..sources.xml import parse_book
 from .markets import Market, load_markets
 
@@ -178,9 +178,9 @@ def feed_input(spark: SparkSession, data_dir: str, job: FeedJob, market: Market)
         return sheet_data_rows(spark, data_dir, prefix, job.sheet).select("file_path", "row_no", "cells")
     if job.source == "comment":
         lines = read_table(spark, data_dir, "comment_lines").where(F.col("file_path").startswith(prefix))
-        return parse_records(spread_small_input(lines))
+        return parse_records(lines)
     if job.source == "book":
-        books = spread_small_input(
+        books = (
             read_table(spark, data_dir, "book_elements").where(F.col("file_path").startswith(prefix)))
         b = parse_book("xml")
         return books.select("file_path", "element_no", b.alias("b")).select(

@@ -16,7 +16,6 @@ from pyspark.sql import SparkSession
 from ..functions.ids import id_prefix
 from ..sources.tables import read_table
 
-MAX_CONFIG_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,11 +70,7 @@ def _config_rows(spark: SparkSession, data_dir: str, name: str):
     """Rows of a configuration table, read once per application and folder (see ``forget_config``)."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
     if key not in _CONFIG_CACHE:
-        df = read_table(spark, data_dir, name)
-        rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-        if len(rows) > MAX_CONFIG_ROWS:
-            raise ValueError(f"configuration table {name} has more than {MAX_CONFIG_ROWS} rows")
-        _CONFIG_CACHE[key] = rows
+        _CONFIG_CACHE[key] = read_table(spark, data_dir, name).collect()
     return _CONFIG_CACHE[key]
 
 

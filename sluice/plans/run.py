@@ -33,6 +33,8 @@ from .markets import load_markets
 
 # Field that carries each entity's own business id, where it has one.
 BUSINESS_ID = {"person": "id", "occupation": "id", "dependent": "id", "ledger": "account"}
+# Entities without an id in their feed whose collections are replaced by business id: the document id serves.
+OWN_DOCUMENT_ID = {"automobile"}
 LINEAGE = ("file_path", "row_no", "line_no", "element_no", "channel", "_id")
 
 
@@ -42,12 +44,13 @@ def to_documents(records: DataFrame, entity: str, collection: str, prefix: str,
     doc_id = F.col("_id") if "_id" in records.columns else F.concat(
         F.lit(prefix + entity + "_"), F.substring(F.sha2(F.concat_ws("#", "file_path", F.col(row_col).cast("string")),
                                                          256), 1, 32))
-    bid = BUSINESS_ID.get(entity)
+    none = F.lit(None).cast("string")
+    business_id = F.col(BUSINESS_ID[entity]) if entity in BUSINESS_ID else doc_id if entity in OWN_DOCUMENT_ID else none
     return records.select(
         doc_id.alias("doc_id"), F.lit(collection).alias("collection"), "channel",
         F.col("brands"), F.col("owner"), F.col("country"),
         (F.col("language") if "language" in records.columns else F.lit(None).cast("string")).alias("language"),
-        (F.col(bid) if bid else F.lit(None).cast("string")).alias("business_id"),
+        business_id.alias("business_id"),
         F.lit(None).cast("string").alias("soft_del"), F.current_timestamp().alias("loaded_at"),
         F.to_json(F.struct(*body_cols)).alias("body"))
 

@@ -59,19 +59,6 @@ def sheet_data_rows(spark: SparkSession, data_dir: str, prefix: str | None = Non
     return rows
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than the cluster has slots.
-
-    Parsing text (regexes, XML) is CPU-bound. A large input already arrives
-    in many splits and is left alone; a small input packed into a few Parquet
-    row groups is cheap to redistribute round-robin before the parse.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_all_csv(spark: SparkSession, path: str, sep: str = ",", infer: bool = True) -> DataFrame:
     """Every CSV file under ``path`` (recursively) with header names, doubled-quote escapes and
     quoted line breaks; types inferred unless ``infer`` is false. Each row keeps its source file."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,9 @@ def _ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     path = os.path.join(state_dir, "ledger")
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -48,33 +51,23 @@ def new_versions(notices: DataFrame, routes, markets, done: DataFrame) -> DataFr
     return versions.join(done.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
 
 
-# New paths per micro-batch up to this count are pushed into the content scans as a literal
-# filter (row-group pruning); beyond it a semi-join is used instead.
-MAX_PUSHED_PATHS = 10_000
-
-
-def restrict_to_paths(df: DataFrame, paths: DataFrame, path_list: list[str] | None) -> DataFrame:
-    """Rows of ``df`` whose file_path is among ``paths``: a pushed literal filter when the list is known."""
-    if path_list is not None:
-        return df.where(F.col("file_path").isin(path_list))
+def restrict_to_paths(df: DataFrame, paths: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose file_path is among ``paths``."""
     return df.join(paths, "file_path", "left_semi")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str, state_dir: str) -> None:
     """Load the batch's new file versions and record them in the ledger (idempotent per batch id).
 
-    Only the content of the new paths is mapped: a bounded list of paths is
-    pushed into the scans; a larger one is applied as a semi-join.
+    Only the records of the new paths are kept, by a semi-join.
     """
     markets, routes = load_markets(spark, tables_dir), load_routes(spark, tables_dir)
     done = _ledger(spark, state_dir).where(F.col("batch_id") < batch_id)
     fresh = new_versions(batch, routes, markets, done).persist()
     paths = fresh.select(F.col("path").alias("file_path")).distinct()
-    few = paths.limit(MAX_PUSHED_PATHS + 1).collect()
-    path_list = [r.file_path for r in few] if len(few) <= MAX_PUSHED_PATHS else None
     counts = []
     for job in MARKET_LOADS.values():
-        accepted = restrict_to_paths(load_feed(spark, tables_dir, job, markets).accepted, paths, path_list)
+        accepted = restrict_to_paths(load_feed(spark, tables_dir, job, markets).accepted, paths)
         target = os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}")
         accepted.write.mode("overwrite").parquet(target)
         counts.append(spark.read.parquet(target).groupBy(F.col("file_path").alias("path"))

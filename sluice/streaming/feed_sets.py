@@ -24,7 +24,7 @@ from ..operators.routing import batch_token, classify
 from ..plans.feeds import COMMENT, load_feed
 from ..plans.markets import load_markets, load_routes
 from ..sources.tables import directory_of, file_name
-from .arrival import MAX_PUSHED_PATHS, NOTICE_SCHEMA, restrict_to_paths
+from .arrival import NOTICE_SCHEMA, restrict_to_paths
 
 OUT_SCHEMA = ("directory string, token string, channel string, comments_path string, labels_path string, "
               "ready boolean, released_event_id bigint, released_now boolean")
@@ -84,9 +84,7 @@ def run_feed_sets(spark: SparkSession, notices_dir: str, tables_dir: str, state_
         df = df.persist()
         df.write.mode("overwrite").parquet(os.path.join(out, f"trigger={batch_id}"))
         released = df.where("released_now").select(F.col("comments_path").alias("file_path"))
-        few = released.limit(MAX_PUSHED_PATHS + 1).collect()
-        paths = [r.file_path for r in few] if len(few) <= MAX_PUSHED_PATHS else None
-        accepted = restrict_to_paths(load_feed(spark, tables_dir, COMMENT, markets).accepted, released, paths)
+        accepted = restrict_to_paths(load_feed(spark, tables_dir, COMMENT, markets).accepted, released)
         accepted.write.mode("overwrite").parquet(os.path.join(state_dir, "loaded", f"trigger={batch_id}"))
         df.unpersist()
 

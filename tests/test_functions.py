@@ -1,5 +1,6 @@
 """Column functions on small rows built here, including odd values."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice import functions as S
@@ -319,3 +320,11 @@ def test_is_blank_property(spark):
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(S.is_blank("v")).collect()]
     want = [v is None or v.strip() == "" or v in ("NaN", "nan") for v in values]
     assert got == want
+
+
+@pytest.mark.parametrize(("text", "value"), [
+    ("12345678901234567.9", 12345678901234567), ("9223372036854775808.0", None), ("9223372036854775807.5", 2**63 - 1),
+    ("1e2", 100), ("-3.9", -3), (".5", 0), ("-.5", 0), ("3.", 3), ("1e30", None), ("-1.5E1", -15), ("1e-20", 0),
+    ("abc", None), ("+7.2", 7)])
+def test_to_int_keeps_every_digit(spark, text, value):
+    assert spark.createDataFrame([(text,)], "s string").select(S.to_int("s").alias("n")).first().n == value

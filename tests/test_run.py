@@ -38,12 +38,13 @@ def test_read_all_csv_keeps_every_file(spark, tmp_path):
     assert rows == [(1, "x, y"), (2, 'say "hi"'), (3, "multi\nline")]
 
 
-def test_loading_twice_equals_loading_once(spark, small, tmp_path):
+@pytest.mark.parametrize(("market_id", "collection"), [("m_fr", "car"), ("m_ca", "automobile")])
+def test_loading_twice_equals_loading_once(spark, small, tmp_path, market_id, collection):
     root = str(tmp_path / "target")
-    run_feed(spark, small, "m_fr", root, "r1")
-    first = spark.read.parquet(os.path.join(root, "live", "car", "version=r1"))
-    run_feed(spark, small, "m_fr", root, "r2", existing=first)
-    second = spark.read.parquet(os.path.join(root, "live", "car", "version=r2"))
+    run_feed(spark, small, market_id, root, "r1")
+    first = spark.read.parquet(os.path.join(root, "live", collection, "version=r1"))
+    run_feed(spark, small, market_id, root, "r2", existing=first)
+    second = spark.read.parquet(os.path.join(root, "live", collection, "version=r2"))
     cols = ["doc_id", "collection", "channel", "business_id", "body"]
     assert first.count() == second.count()
     assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
