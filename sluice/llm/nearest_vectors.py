@@ -113,11 +113,8 @@ def _with_lists(vectors: DataFrame, index: Index, queries: bool) -> DataFrame:
     @F.arrow_udf("array<int>")
     def lists(values: pa.Array) -> pa.Array:
         rows = np.asarray(values.flatten(), float).reshape(-1, index.dimension)
-        chosen: list[np.ndarray] = []
-        for k in range(0, len(rows), 2000):
-            found, keep = (index.lists_for if queries else index.lists_of)(rows[k:k + 2000])
-            chosen += [which[near] for which, near in zip(found.astype(np.int32), keep)]
-        return pa.array(chosen, pa.list_(pa.int32()))
+        found, keep = (index.lists_for if queries else index.lists_of)(rows)
+        return pa.array([which[near] for which, near in zip(found.astype(np.int32), keep)], pa.list_(pa.int32()))
 
     return vectors.where(F.size("vector") == index.dimension).select("id", "vector", F.explode(lists("vector")).alias("list"))
 

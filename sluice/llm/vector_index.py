@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+WALKERS = 500
+
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Add one component that gives every vector the length ``longest``.
@@ -53,7 +55,13 @@ class Graph:
         return cls(centroids, links, random.permutation(count)[:max(32, int(count**0.5))])
 
     def search(self, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``wanted`` nearest centroids found for each vector, nearest first, with squared distances.
+        """The ``wanted`` nearest centroids found for each vector, nearest first, with squared distances."""
+        parts = [self._walk(vectors[k:k + WALKERS], wanted) for k in range(0, max(1, len(vectors)), WALKERS)]
+        found, gap = map(np.concatenate, zip(*parts))
+        return found, gap
+
+    def _walk(self, vectors: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Search for a few hundred vectors at once, which bounds the memory for their candidates.
 
         All vectors walk together: each keeps its best centroids, follows their links and stops
         when no vector finds a nearer one.
