@@ -2,7 +2,8 @@
 
 Every vector is stored in the list of its nearest centroid, and near a boundary in the
 neighbouring lists too. A query finds its lists through a graph of the centroids and reads those
-that are not much farther than the nearest. Long lists and many queries meet in blocks.
+that are not much farther than the nearest. Neighbouring lists share a shelf, which one task
+searches, so a query gets one short result a shelf. Long lists and many queries meet in blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ COPIES = 4
 BOUNDARY = 1.15
 RECALL = 0.96
 TUNING_QUERIES = 400
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
+SHELVES = 32
+SEARCHED_AT_ONCE = 128
 
 
 def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -39,7 +42,8 @@ def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -
 @dataclass(frozen=True)
 class Index:
     """The centroid graph, the length that vectors are lifted to, their dimension, and how far a query looks:
-    at most ``probes`` lists, none beyond ``ratio`` times the distance of the nearest.
+    at most ``probes`` lists, none beyond ``ratio`` times the distance of the nearest. Every
+    ``shelf`` lists in a row are neighbours and searched together.
 
     ``usual`` is the typical squared distance to the nearest centroid. It stands in for smaller
     ones, so a vector that lies on a centroid still reaches the lists around it.
@@ -49,6 +53,7 @@ class Index:
     longest: float
     dimension: int
     usual: float
+    shelf: int = 1
     probes: int = 1
     ratio: float = 1.0
 
@@ -103,12 +108,15 @@ def build_index(vectors: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS)
     distinct = np.random.default_rng(0).permutation(distinct)
     graph = Graph.over(balanced_centroids(distinct, lists))
     usual = float(np.median(graph.search(distinct[:TUNING_QUERIES], 1)[1]))
-    index = Index(graph, common["longest"], common["size"], usual)
+    # As many lists as fit a block, but enough shelves to occupy a cluster.
+    made = len(graph.centroids)
+    shelf = max(1, min(made // SHELVES, BLOCK_ROWS * made // common["rows"]))
+    index = Index(graph, common["longest"], common["size"], usual, shelf)
     return tuned(index, distinct[:, :-1], count)
 
 
 def _with_lists(vectors: DataFrame, index: Index, queries: bool) -> DataFrame:
-    """``vectors`` once for every posting list that stores them or, for queries, that they read."""
+    """``vectors`` with the posting lists that store them or, for queries, that they read; one row for each shelf of these."""
 
     @F.arrow_udf("array<int>")
     def lists(values: pa.Array) -> pa.Array:
@@ -116,7 +124,20 @@ def _with_lists(vectors: DataFrame, index: Index, queries: bool) -> DataFrame:
         found, keep = (index.lists_for if queries else index.lists_of)(rows)
         return pa.array([which[near] for which, near in zip(found.astype(np.int32), keep)], pa.list_(pa.int32()))
 
-    return vectors.where(F.size("vector") == index.dimension).select("id", "vector", F.explode(lists("vector")).alias("list"))
+    placed = vectors.where(F.size("vector") == index.dimension).select("id", "vector", lists("vector").alias("lists"))
+    shelves = F.array_distinct(F.transform("lists", lambda x: F.floor(x / index.shelf).cast("int")))
+    return placed.select("*", F.explode(shelves).alias("shelf"))
+
+
+def _members(lists: pa.ChunkedArray, first: int, count: int) -> np.ndarray:
+    """Which of ``count`` lists from ``first`` on each row names."""
+    lists = lists.combine_chunks()
+    which = lists.flatten().to_numpy() - first
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    here = (which >= 0) & (which < count)
+    named = np.zeros((len(lists), count), bool)
+    named[row[here], which[here]] = True
+    return named
 
 
 def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -139,33 +160,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     def blocked(rows: DataFrame, own: str, other: str, others: DataFrame) -> DataFrame:
-        """Deal each list's rows to blocks and repeat them for every block of the other side."""
-        sizes = [side.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+        """Deal each shelf's rows to blocks and repeat them for every block of the other side."""
+        sizes = [side.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
                  for side, name in ((rows, "blocks"), (others, "repeats"))]
-        placed = rows.join(sizes[0], "list").join(sizes[1], "list")
-        return placed.select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias(own),
-                             F.explode(F.expr("sequence(0, repeats - 1)")).alias(other), "id", "vector")
+        placed = rows.join(sizes[0], "shelf").join(sizes[1], "shelf")
+        return placed.select("shelf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias(own),
+                             F.explode(F.expr("sequence(0, repeats - 1)")).alias(other), "id", "vector", "lists")
 
     postings = stored(_with_lists(vectors, index, False), "postings")
     asked = stored(_with_lists(queries, index, True), "probes")
-    left = blocked(postings, "part", "turn", asked).groupBy("list", "part", "turn")
-    right = blocked(asked, "turn", "part", postings).groupBy("list", "part", "turn")
+    left = blocked(postings, "part", "turn", asked).groupBy("shelf", "part", "turn")
+    right = blocked(asked, "turn", "part", postings).groupBy("shelf", "part", "turn")
 
     def best(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         if not len(rows) or not len(wanted):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
-        rows = rows.sort_by("id")
-        ids, values = rows["id"].to_numpy(), np.array(rows["vector"].combine_chunks().flatten()).reshape(len(rows), -1)
+        rows, first = rows.sort_by("id"), rows["shelf"][0].as_py() * index.shelf
+        values = np.array(rows["vector"].combine_chunks().flatten()).reshape(len(rows), -1)
         query, asked_for = wanted["id"].to_numpy(), np.array(wanted["vector"].combine_chunks().flatten()).reshape(len(wanted), -1)
+        stores, reads = _members(rows["lists"], first, index.shelf), _members(wanted["lists"], first, index.shelf)
+        ids, starts = np.unique(rows["id"].to_numpy(), return_index=True)
         found: list[tuple[np.ndarray, ...]] = []
-        for k in range(0, len(query), 256):
-            score = _scores(asked_for[k:k + 256], values)
-            score[query[k:k + 256, None] == ids] = -np.inf
+        for k in range(0, len(query), SEARCHED_AT_ONCE):
+            some = slice(k, k + SEARCHED_AT_ONCE)
+            score = np.full((len(query[some]), len(rows)), -np.inf)
+            for readers, held in zip(reads[some].T, stores.T):
+                score[np.ix_(readers, held)] = _scores(asked_for[some][readers], values[held])
+            if len(ids) < len(rows):
+                score = np.maximum.reduceat(score, starts, axis=1)
+            score[query[some, None] == ids] = -np.inf
             order = np.argsort(-score, axis=1, kind="stable")[:, :count]
             top = np.take_along_axis(score, order, 1)
             keep = np.isfinite(top)
-            found.append((np.repeat(query[k:k + 256], keep.sum(1)), ids[order[keep]], top[keep]))
+            found.append((np.repeat(query[some], keep.sum(1)), ids[order[keep]], top[keep]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     pairs = left.cogroup(right).applyInArrow(best, schema)

@@ -277,3 +277,25 @@ def test_kept_text_hash_is_of_the_bytes(spark, small):
     row = repeated_text.unrepeated_documents(spark, small).where("n_removed = 0").first()
     text = spark.read.parquet(f"{small}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
     assert row.kept_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_shelves_of_several_lists_search_like_brute_force(spark, monkeypatch):
+    """Many short lists on each shelf, and rows that repeat an id with another vector."""
+    monkeypatch.setattr(nearest_vectors, "LIST_ROWS", 5)
+    monkeypatch.setattr(nearest_vectors, "RECALL", 1.0)
+    vectors = np.random.default_rng(4).normal(size=(600, 6))
+    ids = [i if i < 590 else i - 590 for i in range(600)]
+    usable = nearest_vectors.usable(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>"))
+    assert nearest_vectors.build_index(usable, 5).shelf > 1
+    rows = nearest_vectors.nearest(usable, usable.where("id % 20 = 1 and id > 10"), 5).collect()
+    right = 0
+    for query in range(21, 590, 20):
+        best: dict[int, float] = {}
+        for i, score in zip(ids, vectors @ vectors[query]):
+            if i != query:
+                best[i] = max(score, best.get(i, score))
+        found = {r.vec_id: r.score for r in rows if r.query_id == query}
+        assert len(found) == 5 and all(abs(best[i] - s) < 1e-9 for i, s in found.items())
+        right += len(found.keys() & set(sorted(best, key=lambda i: (-best[i], i))[:5]))
+    assert right >= 0.9 * 5 * len(range(21, 590, 20))
