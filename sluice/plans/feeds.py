@@ -175,7 +175,8 @@ def feed_input(spark: SparkSession, data_dir: str, job: FeedJob, market: Market)
     """The job's candidate rows: lineage columns plus the raw values its fields read."""
     prefix = market.path_prefix
     if job.source == "sheet":
-        return sheet_data_rows(spark, data_dir, prefix, job.sheet).select("file_path", "row_no", "cells")
+        rows = sheet_data_rows(spark, data_dir, prefix, job.sheet, keep_copies=True)
+        return rows.select("file_path", "row_no", "cells")
     if job.source == "comment":
         lines = read_table(spark, data_dir, "comment_lines").where(F.col("file_path").startswith(prefix))
         return parse_records(lines)
@@ -251,6 +252,8 @@ def load_feed(spark: SparkSession, data_dir: str, job: FeedJob,
     raw = feed_input(spark, data_dir, job, market).withColumn("channel", channel_of(F.col("file_path")))
     sources = [c for c in raw.columns if c not in ("file_path", job.row_col)]
     mapped = map_fields(raw, job.fields, keep=["file_path", job.row_col, *sources])
+    if job.source == "sheet":  # after the mapping, so that typed fields are shuffled and not the cells
+        mapped = mapped.dropDuplicates(["file_path", job.row_col])
     ok, bad = split_valid(mapped)
     if job.primary:
         ok = ok.withColumn("_id", document_id(market.doc_prefix, F.col("file_path"), F.col(job.row_col)))

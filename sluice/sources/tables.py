@@ -42,8 +42,8 @@ def directory_of(path: Column, keep_slash: bool = True) -> Column:
 
 
 def sheet_data_rows(spark: SparkSession, data_dir: str, prefix: str | None = None,
-                    sheet: int | None = None, drop_blank: bool = True) -> DataFrame:
-    """Worksheet data rows (``row_no >= 1``) under ``prefix``, copies removed.
+                    sheet: int | None = None, drop_blank: bool = True, keep_copies: bool = False) -> DataFrame:
+    """Worksheet data rows (``row_no >= 1``) under ``prefix``, copies removed unless ``keep_copies``.
 
     A row delivered twice (same file, sheet and position) is one row. All-blank
     rows are dropped unless ``drop_blank`` is false.
@@ -53,10 +53,9 @@ def sheet_data_rows(spark: SparkSession, data_dir: str, prefix: str | None = Non
         rows = rows.where(F.col("file_path").startswith(prefix))
     if sheet is not None:
         rows = rows.where(F.col("sheet") == sheet)
-    rows = rows.dropDuplicates(["file_path", "sheet", "row_no"])
     if drop_blank:
         rows = rows.where(~all_blank("cells"))
-    return rows
+    return rows if keep_copies else rows.dropDuplicates(["file_path", "sheet", "row_no"])
 
 
 def read_all_csv(spark: SparkSession, path: str, sep: str = ",", infer: bool = True) -> DataFrame:

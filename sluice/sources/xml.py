@@ -38,8 +38,14 @@ def _empty_to_null(c: Column) -> Column:
 
 def parse_book(xml: Column | str) -> Column:
     """A book element as ``struct<id, lang, authors, title, genre, price, publish_date,
-    description, series_name, series_index, has_series>``."""
-    b = F.from_xml(_col(xml), BOOK_SCHEMA, _XML_OPTIONS)
+    description, series_name, series_index, has_series>``.
+
+    The fields are cleaned inside ``transform``, so each element is parsed once however many are used.
+    """
+    return F.get(F.transform(F.array(F.from_xml(_col(xml), BOOK_SCHEMA, _XML_OPTIONS)), _clean_book), 0)
+
+
+def _clean_book(b: Column) -> Column:
     authors = F.transform(F.coalesce(b["author"], F.array().cast("array<string>")), _empty_to_null)
     return F.struct(
         _empty_to_null(b["_id"]).alias("id"),

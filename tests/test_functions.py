@@ -85,6 +85,19 @@ def test_dates(spark):
     assert one_col(spark, stamps[:1], lambda c: S.day_name(S.iso_stamp(c), "de")) == ["Wednesday"]
 
 
+def test_utc_text_survives_hours_that_the_session_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamps = ["2026-03-08T02:30:00Z", "2025-11-02T05:30:00Z", "2025-11-02T06:30:00Z"]
+        assert one_col(spark, stamps, lambda c: S.format_stamp(S.iso_stamp(c), "dd.MM.yyyy HH:mm")) == \
+            ["08.03.2026 02:30", "02.11.2025 05:30", "02.11.2025 06:30"]
+        assert one_col(spark, ["2026-01-05T01:00:00Z", "1969-12-31T23:00:00Z"], lambda c: S.day_name(S.iso_stamp(c), "en")) == \
+            ["Monday", "Wednesday"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_seconds_between(spark):
     df = spark.sql("select timestamp'2026-01-01 00:00:00' a, timestamp'2026-01-01 00:00:01.9' b")
     r = df.select(S.seconds_between(F.col("a"), F.col("b")), S.seconds_between(F.col("b"), F.col("a"))).first()
