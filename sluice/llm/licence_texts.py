@@ -1,4 +1,4 @@
-"""Standard licence notices by family, and sentences that use the same words without licensing anything."""
+"""Standard licence notices and names by family, and sentences that use the same words without licensing anything."""
 
 NOTICES = {
     "Apache": (
@@ -59,6 +59,32 @@ NOTICES = {
     ),
 }
 
+#: Titles, identifiers and abbreviations, each of which is a notice by itself and within ``SHORT_FORMS``.
+SHORT_NAMES = {
+    "Apache": ("Apache-2.0", "Apache 2", "Apache License", "Apache License 2.0", "Apache License, Version 2.0",
+               "Apache Software License"),
+    "MIT": ("MIT", "The MIT License", "Expat"),
+    "BSD": ("BSD", "BSD-3-Clause", "BSD-2-Clause", "BSD 3-Clause License", "BSD 2-Clause License", "New BSD License",
+            "Simplified BSD License", "0BSD"),
+    "GPL": ("GPL", "GPLv2", "GPLv3", "GPLv2+", "GPLv3+", "GPL-2.0", "GPL-3.0", "GPL-2.0-only", "GPL-3.0-only", "GPL-2.0-or-later",
+            "GPL-3.0-or-later", "GPL v2", "GPL v3", "GPL 2", "GPL 3", "GNU GPL", "GNU GPLv2", "GNU GPLv3", "GNU GPL v2", "GNU GPL v3",
+            "GNU General Public License", "GNU General Public License v2.0", "GNU General Public License v3.0"),
+    "MPL": ("MPL", "MPL-2.0", "MPL-1.1", "MPLv2", "Mozilla Public License", "Mozilla Public License 2.0",
+            "Mozilla Public License Version 2.0"),
+    "CC BY": ("CC BY", "CC-BY-4.0", "CC-BY-3.0", "Attribution 4.0 International", "Creative Commons Attribution",
+              "Creative Commons Attribution 4.0 International"),
+    "CC BY-SA": ("CC BY-SA", "CC-BY-SA-4.0", "CC-BY-SA-3.0", "Attribution-ShareAlike 4.0 International",
+                 "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC BY-NC": ("CC BY-NC", "CC-BY-NC-4.0", "CC-BY-NC-3.0", "Attribution-NonCommercial 4.0 International",
+                 "Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    "Public domain": ("CC0", "CC0-1.0", "CC0 1.0 Universal", "Unlicense", "The Unlicense", "Public domain"),
+    "All rights reserved": ("All rights reserved",),
+}
+
+SHORT_FORMS = ("{}", "{} License", "License: {}", "License: {} License", "Licence: {}", "License {}", "Licensed under {}",
+               "Licensed under the {}", "Licensed under a {} license", "Released under the {} license", "SPDX-License-Identifier: {}",
+               "License-Expression: {}", "License :: OSI Approved :: {}")
+
 OTHER_TEXTS = (
     "Drivers must renew their license every ten years at the local office.",
     "The city council granted permission to build a bridge over the river.",

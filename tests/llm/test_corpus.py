@@ -235,6 +235,16 @@ def test_licences_by_family(spark, none):
     assert licences.find_licences(none).count() == 0
 
 
+def test_short_licence_notices(spark):
+    lines = {"MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "GPL-3.0": "GPL", "MIT": "MIT",
+             "All rights reserved.": "All rights reserved", "This project is dual licensed: MIT or Apache-2.0": "unknown",
+             "mit": None, "Komm mit.": None, "The software is new.": None, "License": None}
+    found = licences.find_licences(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    by_line = {r.paragraph: r.licence for r in found}
+    assert {line: by_line.get(n) for n, line in enumerate(lines)} == lines
+    assert len(found) == len(by_line)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
