@@ -24,7 +24,7 @@ UNKNOWN = "unknown"
 MIN_TRIPLES = 2
 WINDOW = 14
 TELLING = 5
-ABBREVIATIONS = ("0bsd", "bsd", "cc", "cc0", "gnu", "gpl", "mit", "mpl", "spdx")
+ABBREVIATIONS = ("0bsd", "agpl", "bsd", "cc", "cc0", "epl", "gnu", "gpl", "isc", "lgpl", "mit", "mpl", "nc", "nd", "spdx", "zlib")
 
 
 def words(text: Column) -> Column:
@@ -39,8 +39,12 @@ def runs(tokens: Column, width: int) -> Column:
 
 
 def triples(tokens: Column) -> Column:
-    """The distinct triples of words; a shorter text is one run by itself."""
-    return F.when(F.size(tokens) >= 3, F.array_distinct(runs(tokens, 3))).otherwise(F.array(F.array_join(tokens, " ")))
+    """The distinct triples of words; a shorter text is one run with its ends marked.
+
+    The marks tell the name "CC BY" from the longer ones that begin with it.
+    """
+    return F.when(F.size(tokens) >= 3, F.array_distinct(runs(tokens, 3))).otherwise(
+        F.array(F.concat(F.lit("^ "), F.array_join(tokens, " "), F.lit(" $"))))
 
 
 def grams(tokens: Column) -> Column:
@@ -150,8 +154,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
         "shared_triples", F.size(F.array_intersect("own", "triples")))
     confirmed = F.col("shared_triples") >= F.least(F.lit(MIN_TRIPLES), F.size("own"))
     sure = (F.col("probability") >= model.believed) & confirmed
-    return compared.select(
-        "doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(F.lit(UNKNOWN)).alias("licence"), "probability", "shared_triples")
+    licence = F.when(sure, F.col("family")).otherwise(F.lit(UNKNOWN)).alias("licence")
+    return compared.select("doc_id", "paragraph", licence, "probability", "shared_triples")
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

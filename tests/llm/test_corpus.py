@@ -245,6 +245,18 @@ def test_short_licence_notices(spark):
     assert len(found) == len(by_line)
 
 
+def test_licence_families_are_told_apart(spark):
+    lines = {"License: LGPL-2.1": "LGPL", "GNU LESSER GENERAL PUBLIC LICENSE": "LGPL", "GNU General Public License": "GPL",
+             "SPDX-License-Identifier: AGPL-3.0-only": "AGPL", "ISC License": "ISC", "Eclipse Public License - v 2.0": "EPL",
+             "This notice may not be removed or altered from any source distribution.": "zlib", "Licensed under CC BY-NC 4.0.": "CC BY-NC",
+             "CC BY": "CC BY", "Licensed under CC BY-SA 4.0.": "CC BY-SA", "CC BY-NC-SA 4.0": "CC BY-NC-SA",
+             'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR': "MIT",
+             'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND': "BSD"}
+    found = licences.find_licences(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    by_line = {r.paragraph: r.licence for r in found}
+    assert {line: by_line.get(n) for n, line in enumerate(lines)} == lines
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
