@@ -36,7 +36,7 @@ def unlike_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Runs of words that the mix takes from each source, as documents."""
-    mixed = mixed_documents(docs)
+    mixed = mixed_documents(docs, sharded=False)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

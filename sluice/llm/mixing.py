@@ -25,6 +25,8 @@ WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 256
 SHARDS = 64
 BUCKET_ROWS = 2_000
+#: Each seed has its own permutations for this many sources.
+SOURCES = 1 << 20
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5, most: float = 2.0) -> np.ndarray:
@@ -109,28 +111,29 @@ def _positions(rows: DataFrame) -> DataFrame:
 
 
 def _drawn_blocks(spark: SparkSession, sources: list[tuple], seed: int) -> DataFrame:
-    """(number, block, pass) of every filled slot."""
+    """(number, shard, block, pass) of every filled slot."""
     counts = shard_draws(np.array([s[4] for s in sources], np.int64), seed=seed)
     firsts = counts.cumsum(0) - counts
-    draws = [(int(n), int(firsts[shard, n]), int(counts[shard, n]), sources[n][3])
+    draws = [(int(n), int(shard), int(firsts[shard, n]), int(counts[shard, n]), sources[n][3])
              for shard, n in zip(*np.nonzero(counts))]
-    slots = (spark.createDataFrame(draws, "number int, first long, count long, blocks long")
-             .select("number", "blocks", F.col("first").alias("low"), (F.col("first") + F.col("count") - 1).alias("high"))
-             .select("number", "blocks", "high", F.explode(F.expr("sequence(low, high, 65536L)")).alias("low"))
+    slots = (spark.createDataFrame(draws, "number int, shard int, first long, count long, blocks long")
+             .select("number", "shard", "blocks", F.col("first").alias("low"), (F.col("first") + F.col("count") - 1).alias("high"))
+             .select("number", "shard", "blocks", "high", F.explode(F.expr("sequence(low, high, 65536L)")).alias("low"))
              .repartition("number", "low")
-             .select("number", "blocks", F.explode(F.expr("sequence(low, least(high, low + 65535L))")).alias("slot")))
-    return slots.select("number", _block_of(F.col("slot") % F.col("blocks"), "blocks", "number").alias("block"),
+             .select("number", "shard", "blocks", F.explode(F.expr("sequence(low, least(high, low + 65535L))")).alias("slot")))
+    order = F.col("number") + F.lit(seed * SOURCES).cast("long")
+    return slots.select("number", "shard", _block_of(F.col("slot") % F.col("blocks"), "blocks", order).alias("block"),
                         F.expr("slot div blocks").alias("pass"))
 
 
 def _taken_spans(rows: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
     """``rows`` (row, doc_id, source, size) with their source's figures and one row per drawn span
-    (``pass``, ``low``, ``high``: word numbers inside the document); documents without any have nulls."""
+    (``shard``, ``pass``, ``low``, ``high``: word numbers inside the document); documents without any have nulls."""
     spark = rows.sparkSession
     sources = _source_table(rows, weights)
     if not sources:
         return rows.select("*", *(F.lit(None).cast("long").alias(c) for c in ("source_size", "pass", "low", "high")),
-                           F.lit(None).cast("double").alias("target"))
+                           F.lit(None).cast("int").alias("shard"), F.lit(None).cast("double").alias("target"))
     table = spark.createDataFrame([(s[0], s[1], s[2], s[5]) for s in sources],
                                   "source string, number int, source_size long, target double")
     numbered = rows.join(table.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -141,7 +144,7 @@ def _taken_spans(rows: DataFrame, weights: Sequence[float], seed: int) -> DataFr
     # Spark takes the slots for a tiny table, as they come from a few rows; the hint keeps them from being broadcast.
     drawn = _drawn_blocks(spark, sources, seed).hint("merge")
     spans = covering.join(drawn, ["number", "block"]).select(
-        "row", "pass", F.greatest(first, F.lit(0)).alias("low"), F.least(first + BLOCK_WORDS, "size").alias("high"))
+        "row", "shard", "pass", F.greatest(first, F.lit(0)).alias("low"), F.least(first + BLOCK_WORDS, "size").alias("high"))
     return numbered.join(spans, "row", "left")
 
 
@@ -159,41 +162,44 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
             .agg(F.coalesce(F.sum(F.col("high") - F.col("low")), F.lit(0)).cast("long").alias("taken")).drop("row"))
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
+@F.arrow_udf(T.ArrayType(T.StructType().add("shard", T.IntegerType()).add("text", T.StringType())))
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The drawn parts of each text, one string for every unbroken run of words in a pass."""
+    """The drawn parts of each text, one string for every unbroken run of words in a shard and pass."""
     result = []
     for low_row, high_row, data, offsets in text_slices(texts):
         starts, ends, docs = word_bounds(data, offsets)
         first = np.searchsorted(docs, np.arange(high_row - low_row + 1))
         for doc, parts in enumerate(spans[low_row:high_row].to_pylist()):
             runs: list[list[int]] = []
-            for part in sorted((p["pass"], p["low"], p["high"]) for p in parts):
-                if runs and runs[-1][0] == part[0] and runs[-1][2] == part[1]:
-                    runs[-1][2] = part[2]
+            for part in sorted((p["shard"], p["pass"], p["low"], p["high"]) for p in parts):
+                if runs and runs[-1][:2] == [*part[:2]] and runs[-1][3] == part[2]:
+                    runs[-1][3] = part[3]
                 else:
                     runs.append(list(part))
             words = first[doc + 1] - first[doc]
-            result.append([
+            result.append([{"shard": shard, "text":
                 data[offsets[doc] if low == 0 else starts[first[doc] + low]:
-                     offsets[doc + 1] if high == words else ends[first[doc] + high - 1]].tobytes().decode()
-                for _, low, high in runs])
-    return pa.array(result, pa.list_(pa.string()))
+                     offsets[doc + 1] if high == words else ends[first[doc] + high - 1]].tobytes().decode()}
+                for shard, _, low, high in runs])
+    return pa.array(result, pa.list_(pa.struct([("shard", pa.int32()), ("text", pa.string())])))
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """The mixed corpus itself, with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0, sharded: bool = True) -> DataFrame:
+    """The mixed corpus itself, with the columns of ``docs`` and the output ``shard`` of each row.
 
-    Each row holds an unbroken run of words that the mix takes in one pass over a source: the
+    Each row holds an unbroken run of words that a shard takes in one pass over a source. Without
+    ``sharded`` the corpus is one whole without that column, and a run goes on over all shards: the
     whole text where all its blocks are drawn, so a document appears up to twice in full.
     """
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mixed")
     spans = _taken_spans(rows.select("row", "doc.doc_id", "doc.source", "size"), weights, seed).where("pass is not null")
-    parts = spans.groupBy("row").agg(F.collect_list(F.struct("pass", "low", "high")).alias("parts"))
+    parts = spans.groupBy("row").agg(F.collect_list(F.struct(
+        (F.col("shard") if sharded else F.lit(0)).alias("shard"), "pass", "low", "high")).alias("parts"))
     cut = rows.join(parts, "row").select("doc", F.explode(_cut("doc.text", "parts")).alias("run"))
-    return cut.select(*(F.col("run").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns))
+    columns = [F.col("run.text") if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
+    return cut.select(*columns, *([F.col("run.shard")] if sharded else []))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

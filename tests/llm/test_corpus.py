@@ -181,12 +181,23 @@ def test_mix_comes_near_its_targets(spark, none):
         assert r.taken <= 2 * r.size
         taken[r.target] = taken.get(r.target, 0) + r.taken
     assert all(abs(words - target) <= 2 * mixing.BLOCK_WORDS for target, words in taken.items())
-    mixed = mixing.mixed_documents(docs)
+    mixed = mixing.mixed_documents(docs, sharded=False)
     assert mixed.columns == docs.columns
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
     assert mixing.mix_sources(none).count() == mixing.mixed_documents(none).count() == 0
 
 
+def test_mixed_corpus_has_the_drawn_shards(spark):
+    docs = spark.createDataFrame([(i, prose(i, 256), "abc"[i % 3]) for i in range(200)], "doc_id long, text string, source string")
+    corpora = [mixing.mixed_documents(docs, seed=seed).collect() for seed in (0, 0, 1)]
+    first, again, other = (sorted((r.shard, r.source, r.doc_id) for r in rows) for rows in corpora)
+    assert first == again
+    assert {d for _, _, d in first} != {d for _, _, d in other}
+    counts = mixing.shard_draws(np.array([sum(s == name for _, s, _ in first) for name in "abc"]))
+    assert all(sum(row[:2] == (shard, name) for row in first) == counts[shard, n]
+               for shard in range(mixing.SHARDS) for n, name in enumerate("abc"))
+
+
 def test_permutation_reaches_every_index():
     for size in (1, 2, 7, 100, 1025):
         sizes = np.full(size, size)
