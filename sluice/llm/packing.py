@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encode(path, text.as_py() or ""), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(path, text.as_py() or "", special=True), END_OF_TEXT).astype("<u4")
                 end = len(ids) % capacity or capacity
                 start = piece = 0
                 while start < len(ids):
