@@ -29,7 +29,7 @@ from .flat_arrays import ranges, slices
 from .word_lexicon import CODE_POINTS, Lexicon, build
 
 VOCABULARY = "word_bpe_49k.json"
-FREQUENT_WORDS = 1 << 16
+MAX_WORDS = 1 << 21
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 SHORT_WORD = 200  # bytes up to which scanning all pairs is faster than a queue
 NO_MERGE = (1 << 30, 0)
@@ -198,11 +198,12 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, lexicon: Lexicon, num
     return table[ranges(first[place], sizes)].astype("<u4"), total[text_ends]
 
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> list[str]:
-    """The ``count`` most frequent words of all texts; ties go to the first in code point order."""
+def frequent_words(docs: DataFrame, most: int = MAX_WORDS) -> list[str]:
+    """Words that occur at least once in every ``1 / most`` of all letters; so there are at most ``most`` of them."""
+    letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
-    rows = words.where("length(word) <= 64").groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()
-    return [row.word for row in rows]
+    counts = words.where("length(word) <= 64").groupBy("word").count()
+    return [row.word for row in counts.where(F.col("count") * most >= letters).collect()]
 
 
 def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
@@ -223,12 +224,12 @@ def shared_lexicon(name: str) -> tuple[Lexicon, np.ndarray]:
     return lexicon, lexicon.letter_table()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None, words: int = FREQUENT_WORDS) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, words: int = MAX_WORDS) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids``, little-endian 32-bit integers as one binary value.
 
     A null or empty text has no ids. Names of special tokens in a text become those tokens.
     Every input row gives one output row, repeated rows included; other columns are dropped.
-    ``words`` bounds the lexicon (about 3 MB for the default) and changes the speed only.
+    ``words`` bounds the number of words in the lexicon and changes the speed only.
     """
     path = vocabulary or vocabulary_path()
     merger = load(path)
