@@ -44,6 +44,18 @@ def ascii_digits(c: Column | str) -> Column:
     return F.translate(_col(c), UNICODE_DIGITS, ASCII_DIGITS)
 
 
+def _shifted_whole(s: Column) -> Column:
+    """Whole part of a number with an exponent, by moving the decimal point in its text."""
+    part = [F.regexp_extract(s, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?)([0-9]+)$", group) for group in range(1, 6)]
+    sign, whole, fraction, direction, exponent = part
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.least(F.coalesce(exponent.try_cast("int"), F.lit(1 << 30)), F.lit(1 << 30))
+    point = F.length(digits) - F.length(fraction) + F.when(direction == "-", -shift).otherwise(shift)
+    return (F.when((F.length(digits) == 0) | (point <= 0), F.lit(0).cast("bigint"))
+            .when(point <= 19, F.concat(sign, F.substring(F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0")), F.lit(1), point))
+                  .try_cast("bigint")))
+
+
 def to_int(c: Column | str) -> Column:
     """Parse a decimal number and truncate it toward zero as a bigint.
 
@@ -55,7 +67,7 @@ def to_int(c: Column | str) -> Column:
     return (
         F.when(s.rlike(WHOLE_NUMBER), s.try_cast("bigint"))
         .when(s.rlike(PLAIN_FRACTION), F.regexp_replace(s, r"^([+-]?)([0-9]*)\..*$", "$10$2").try_cast("bigint"))
-        .when(s.rlike(DECIMAL_NUMBER), s.try_cast("decimal(38,10)").try_cast("bigint"))
+        .when(s.rlike(DECIMAL_NUMBER), _shifted_whole(s))
     )
 
 

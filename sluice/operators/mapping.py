@@ -132,30 +132,3 @@ def conform_schema(df: DataFrame, schema) -> DataFrame:
         return conform_value(F.col(f.name).cast("string"), f.dataType)
 
     return df.select(*[one(f).alias(f.name) for f in schema.fields])
-
-
-# Declared types in mapping documents and the conversion each one uses.
-DECLARED_TYPES = {"str": "string", "string": "string", "int": "int", "float": "float", "bool": "bool",
-                  "json": "raw"}
-
-
-def field_from_config(spec: dict, target: str | None = None) -> Field:
-    """A ``Field`` from a mapping entry such as
-    ``{"target": "age", "type": "int", "source": {"index": 5, "defaultValue": "0"},
-    "validations": {"mandatory": true}}``; ``source.value`` is a constant."""
-    src = spec.get("source") or {}
-    name = target or spec.get("target")
-    if not name:
-        raise ValueError(f"mapping entry without a target: {spec!r}")
-    kind = DECLARED_TYPES.get(str(spec.get("type", spec.get("data_type", "str"))).lower())
-    if kind is None:
-        raise ValueError(f"unknown type in mapping entry for {name!r}")
-    checks = spec.get("validations") or {}
-    mandatory = checks.get("mandatory") in (True, "true", "True", 1)
-    return Field(target=spec.get("column", name), source=src.get("index", src.get("path")), label=name,
-                 mandatory=mandatory, kind=kind, default=src.get("defaultValue"), constant=src.get("value"))
-
-
-def fields_from_config(entries: list[dict]) -> tuple[Field, ...]:
-    """Fields of a mapping document, in document order."""
-    return tuple(field_from_config(e) for e in entries)

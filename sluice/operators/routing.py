@@ -8,10 +8,13 @@ projection over the notification table, with no join and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.markets import Market, Route
+from ..plans.markets import Market, RequiredFeed, Route
 from ..sources.tables import channel_of, directory_of, file_name, path_segment
 
 
@@ -53,6 +56,13 @@ def feed_number(name: Column, market_id: Column, markets: dict[str, Market]) ->
     return out.otherwise(none) if markets else none
 
 
+def feed_is(markets: dict[str, Market], test: Callable[[RequiredFeed], bool]) -> Column:
+    """True for classified notices whose required feed passes ``test``."""
+    hits = [(F.col("market_id") == m.market_id) & (F.col("feed_no") == i)
+            for m in markets.values() for i, feed in enumerate(m.required_feeds) if test(feed)]
+    return F.coalesce(reduce(lambda a, b: a | b, hits, F.lit(False)), F.lit(False))
+
+
 def classify(notices: DataFrame, routes: list[Route], markets: dict[str, Market], path: str = "path") -> DataFrame:
     """Add brand, country, channel, job_name, target_db, market_id, feed_no and valid."""
     p = F.col(path)

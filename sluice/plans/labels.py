@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.blank import is_blank
+from ..functions.blank import all_blank, blank_to_null, is_blank
 from ..operators.combine import ordered_list
-from ..operators.routing import anchored, classify
-from ..operators.store import write_version
-from ..sources.tables import file_name, read_table, sheet_data_rows
+from ..operators.mapping import null_message
+from ..operators.ordering import number_within
+from ..operators.routing import anchored, classify, feed_is
+from ..operators.store import append_to_audit, write_version
+from ..session import work_dir
+from ..sources.tables import directory_of, file_name, read_table
 from . import duck as _d
 from .markets import load_markets, load_routes
 from .routing import _CLASSIFIED
 
+# Fields that a label record must have, in the order of their checks.
+LABEL_FIELDS = ("label_type", "original_id", "label_value")
+
 
 def _rows(spark, data_dir):
     return read_table(spark, data_dir, "mapping_rows")
@@ -69,6 +75,46 @@ def filter_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir).select("file_path", "row_no", picked.alias("picked"))
 
 
+def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every market's label files as a label record, with ``_error_field`` for its first blank mandatory field."""
+    markets = load_markets(spark, data_dir)
+    folders = {}
+    for market in markets.values():
+        tags = [F.lit(market.country).alias("country"), F.lit(market.owner).alias("owner"),
+                F.array(*map(F.lit, market.brands)).cast("array<string>").alias("brands")]
+        for channel in ("live", "dark"):
+            folders.setdefault(market.prefix_of(channel), F.struct(F.lit(channel).alias("channel"), *tags))
+    place = F
+    for folder, tag in folders.items():
+        place = place.when(directory_of(F.col("file_path")) == folder, tag)
+    flags = {name: F.coalesce(F.upper(name) == "YES", F.lit(False)).alias(name) for name in ("mandatory", "sensitive", "hash")}
+    flags["pii"] = (~F.coalesce(F.upper("pii") == "NO", F.lit(False))).alias("pii")
+    error = F.coalesce(*[F.when(is_blank(name), F.lit(name)) for name in LABEL_FIELDS])
+    return _rows(spark, data_dir).withColumn("_place", place).where(F.col("_place").isNotNull()).select(
+        "file_path", "row_no", "_place.channel", F.lower("routing_id").alias("routing_id"), "locale",
+        blank_to_null("language").alias("language"), "label_type", "original_id", "label_value",
+        *[flags[name] for name in ("mandatory", "pii", "sensitive", "hash")], "_place.country", "_place.owner", "_place.brands",
+        error.alias("_error_field"))
+
+
+def load_label_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted label records of every market's label files; they serve other feeds and go to no collection.
+
+    Rejected rows with their messages and the counts per file go to audit tables in the shared work folder.
+    """
+    found = label_candidates(spark, data_dir)
+    bad = F.col("_error_field").isNotNull()
+    numbered = number_within(found.select("file_path", "row_no", "channel", "_error_field"), ["file_path"], "row_no")
+    rejects = numbered.where(bad).select(
+        "file_path", F.col("row_no").alias("row"), "channel", F.lit("label").alias("entity"), F.col("_error_field").alias("field"), "item",
+        F.format_string("sheet: 0, Item: %d, error: %s", "item", null_message(F.col("_error_field"))).alias("message"))
+    report = found.groupBy("file_path").agg(F.count(F.lit(1)).alias("total"), F.count_if(~bad).alias("passed"), F.count_if(bad).alias("failed"))
+    audit = work_dir(spark, "label-audit")
+    append_to_audit(rejects, f"{audit}/rejects", "1")
+    append_to_audit(report, f"{audit}/report", "1")
+    return found.where(~bad).drop("_error_field")
+
+
 def check_sheet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected worksheets of listed feed files flagged empty or narrower than their mandatory fields.
 
@@ -76,16 +122,27 @@ def check_sheet_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     appear); shapes come from one aggregate over the worksheet rows.
     """
     expected_sheets = {"m_au": [(0, 3), (1, 2), (2, 2)], "m_fr": [(0, 4)], "m_jp": [(0, 2)]}
+    markets = load_markets(spark, data_dir)
     notices = read_table(spark, data_dir, "feed_files").where(F.col("event_type").startswith("ObjectCreated"))
-    cls = classify(notices, load_routes(spark, data_dir), load_markets(spark, data_dir))
+    cls = classify(notices, load_routes(spark, data_dir), markets)
+
+    def sheets(expected: list[tuple[int, int]]):
+        return F.array(*[F.struct(F.lit(s).alias("sheet"), F.lit(n).alias("mandatory")) for s, n in expected])
+
+    is_label = feed_is(markets, lambda feed: "label" in feed.entities)
     sheet_list = F
-    for mid, sheets in expected_sheets.items():
-        arr = F.array(*[F.struct(F.lit(s).alias("sheet"), F.lit(n).alias("mandatory")) for s, n in sheets])
-        sheet_list = sheet_list.when(F.col("market_id") == mid, arr)
-    expected = cls.where("valid").select(F.col("path").alias("file_path"), "market_id").distinct() \
-        .select("file_path", F.explode(sheet_list).alias("s")).select("file_path", "s.sheet", "s.mandatory")
-    shapes = sheet_data_rows(spark, data_dir).groupBy("file_path", "sheet").agg(
-        F.count(F.lit(1)).alias("data_rows"), F.max(F.size("cells")).alias("width"))
+    for mid, expected in expected_sheets.items():
+        market = F.col("market_id") == mid
+        sheet_list = sheet_list.when(market & is_label, sheets([(0, len(LABEL_FIELDS))])).when(market, sheets(expected))
+    expected = cls.where("valid").select(F.col("path").alias("file_path"), sheet_list.alias("sheets")).distinct() \
+        .select("file_path", F.explode("sheets").alias("s")).select("file_path", "s.sheet", "s.mandatory")
+    rows = read_table(spark, data_dir, "sheet_rows").where((F.col("row_no") >= 1) & ~all_blank("cells"))
+    shapes = rows.select("file_path", "sheet", "row_no", F.size("cells").alias("width")).dropDuplicates(
+        ["file_path", "sheet", "row_no"]).groupBy("file_path", "sheet").agg(
+        F.count(F.lit(1)).alias("data_rows"), F.max("width").alias("width"))
+    labels = _rows(spark, data_dir)
+    shapes = shapes.unionByName(labels.groupBy("file_path").agg(F.count(F.lit(1)).alias("data_rows")).select(
+        "file_path", F.lit(0).alias("sheet"), "data_rows", F.lit(len(labels.columns) - 2).alias("width")))
     out = expected.join(shapes, ["file_path", "sheet"], "left").select(
         "file_path", F.col("sheet").cast("int"), F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
         F.coalesce("width", F.lit(0)).cast("int").alias("width"), F.col("mandatory").cast("int"))
@@ -128,15 +185,29 @@ SELECT r.file_path, r.row_no,
 FROM mapping_rows r, (SELECT * FROM markets WHERE market_id = 'm_ca') m
 """
 
+LOAD_LABEL_FEED_SQL = f"""
+WITH place AS (SELECT live_prefix AS folder, 'live' AS channel, country, owner, brands FROM markets
+               UNION ALL SELECT dark_prefix, 'dark', country, owner, brands FROM markets)
+SELECT r.file_path, r.row_no, p.channel, lower(r.routing_id) AS routing_id, r.locale, {_d.nullif_blank('r.language')} AS language,
+       r.label_type, r.original_id, r.label_value, coalesce(upper(r.mandatory) = 'YES', false) AS mandatory,
+       NOT coalesce(upper(r.pii) = 'NO', false) AS pii, coalesce(upper(r.sensitive) = 'YES', false) AS sensitive,
+       coalesce(upper(r.hash) = 'YES', false) AS hash, p.country, p.owner, p.brands
+FROM mapping_rows r JOIN place p ON p.folder = regexp_extract(r.file_path, '^(.*/)?', 0)
+WHERE NOT ({_d.blank('r.label_type')} OR {_d.blank('r.original_id')} OR {_d.blank('r.label_value')})
+"""
+
 
 CHECK_SHEET_SHAPE_SQL = f"""
-WITH paths AS (SELECT DISTINCT path, market_id FROM {_CLASSIFIED} c
+WITH paths AS (SELECT DISTINCT c.path, CASE WHEN list_contains(m.required_feeds[c.feed_no + 1].entities, 'label')
+                                            THEN 'label' ELSE c.market_id END AS market_id
+               FROM {_CLASSIFIED} c JOIN markets m ON m.market_id = c.market_id
                WHERE feed_no IS NOT NULL AND starts_with(event_type, 'ObjectCreated')
-                 AND market_id IN ('m_au', 'm_fr', 'm_jp')),
-sheets AS (SELECT * FROM (VALUES ('m_au', 0, 3), ('m_au', 1, 2), ('m_au', 2, 2), ('m_fr', 0, 4), ('m_jp', 0, 2))
+                 AND c.market_id IN ('m_au', 'm_fr', 'm_jp')),
+sheets AS (SELECT * FROM (VALUES ('m_au', 0, 3), ('m_au', 1, 2), ('m_au', 2, 2), ('m_fr', 0, 4), ('m_jp', 0, 2), ('label', 0, 3))
            v(market_id, sheet, mandatory)),
 shape AS (SELECT file_path, sheet, count(*) AS data_rows, max(len(cells)) AS width FROM {_d.sheet_rows('', None)} r
-          GROUP BY file_path, sheet)
+          GROUP BY file_path, sheet
+          UNION ALL SELECT file_path, 0, count(*), 11 FROM mapping_rows GROUP BY file_path)
 SELECT p.path AS file_path, CAST(s.sheet AS INTEGER) AS sheet, coalesce(sh.data_rows, 0) AS data_rows,
        CAST(coalesce(sh.width, 0) AS INTEGER) AS width, CAST(s.mandatory AS INTEGER) AS mandatory,
        coalesce(sh.data_rows, 0) = 0 AS empty, coalesce(sh.width, 0) < s.mandatory AS narrow

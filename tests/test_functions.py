@@ -250,23 +250,6 @@ def test_random_ids_option(spark):
     assert len(set(ids)) == 3 and all(i.startswith("p_") for i in ids)
 
 
-def test_mapping_from_config(spark):
-    from sluice.operators.mapping import fields_from_config, map_fields, split_valid
-    # Made-up mapping document and rows for the test.
-    mapping = [
-        {"target": "id", "source": {"index": 0}, "validations": {"mandatory": True}},
-        {"target": "firstName", "column": "first_name", "source": {"index": 1}, "validations": {"mandatory": "true"}},
-        {"target": "gender", "source": {"index": 2, "defaultValue": "U"}},
-        {"target": "age", "type": "int", "source": {"index": 3}},
-        {"target": "origin", "source": {"value": "sheet"}},
-    ]
-    rows = spark.createDataFrame([(["P1", "Ann", "", "3.9"],), (["P2", " ", "F", "x"],), (["P3", "Bo"],)],
-                                 "cells array<string>")
-    ok, bad = split_valid(map_fields(rows, fields_from_config(mapping), keep=[]))
-    assert sorted(tuple(r) for r in ok.collect()) == [("P1", "Ann", "U", 3, "sheet"), ("P3", "Bo", "U", None, "sheet")]
-    assert [r._error_field for r in bad.collect()] == ["firstName"]
-
-
 def test_routing_with_sparse_configuration(spark):
     from sluice.operators.routing import classify
     from sluice.plans.markets import Market
@@ -341,3 +324,12 @@ def test_is_blank_property(spark):
     ("abc", None), ("+7.2", 7)])
 def test_to_int_keeps_every_digit(spark, text, value):
     assert spark.createDataFrame([(text,)], "s string").select(S.to_int("s").alias("n")).first().n == value
+
+
+def test_exponents_truncate_exactly(spark):
+    from sluice.functions.numbers import to_int
+    values = {"1.99999999999e0": 1, "-1.99999999999999999999999e0": -1, "1e2": 100, "123456e-3": 123, "9e-99999999999": 0, "0e99999999999": 0,
+              "9.223372036854775807e18": 2**63 - 1, "9.223372036854775808e18": None, "1e19": None, "0.0012e3": 1, "1e99999999999": None,
+              ".5e1": 5, "-0.004E3": -4, "5.e0": 5, "001e1": 10, "3.9": 3}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", to_int("v").alias("n")).collect()
+    assert {r.v: r.n for r in rows} == values
