@@ -35,6 +35,27 @@ def number_within(df: DataFrame, group: list[str], order: str, out: str = "item"
     )
 
 
+def running_total(df: DataFrame, group: list[str], block: Column, order: list[str], value: Column | int, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows of the same group, by ``block`` and then ``order``.
+
+    Totals of whole blocks are added up first, so no task holds more than one block of a group, or
+    one row for each of its blocks. ``block`` must not be null and must rise with the order.
+    """
+    counted = df.withColumns({"_block": block, "_value": F.lit(value)})
+    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counted.groupBy(*group, "_block").agg(F.sum("_value").alias("_sum")).select(
+        *group, "_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier"))
+    inner = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (counted.join(blocks, [*group, "_block"])
+            .withColumn(out, (F.col("_earlier") + F.coalesce(F.sum("_value").over(inner), F.lit(0))).cast("bigint"))
+            .drop("_block", "_value", "_earlier"))
+
+
+def file_day(time: str = "file_time") -> Column:
+    """The UTC day of a file's time as a block of the file order; files without a time come last."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / 86400), F.lit(1 << 40))
+
+
 def created_notices(feed_files: DataFrame) -> DataFrame:
     """Notices that wrote an object (``ObjectCreated:*``)."""
     return feed_files.where(F.col("event_type").startswith("ObjectCreated"))

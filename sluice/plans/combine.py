@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.blank import is_blank
 from ..functions.document import full_name
 from ..operators import combine as C
-from ..operators.ordering import BLOCK_ROWS, file_times, first_per_key, number_within, with_file_order
+from ..operators.ordering import (BLOCK_ROWS, file_day, file_times, first_per_key, number_within, running_total,
+                                  with_file_order)
 from ..sources.tables import read_table, sheet_data_rows
 from ..sources.xml import parse_book
 from . import duck as _d
@@ -185,12 +186,10 @@ def order_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     times = file_times(_notices(spark, data_dir))
     numbered = number_within(recs, ["channel", "file_path", "priority"], "row_no", out="_in", start=0,
                              block=BLOCK_ROWS)
-    from pyspark.sql import Window
     counts = recs.groupBy("channel", "file_path", "priority").agg(F.count(F.lit(1)).alias("_n")) \
         .join(times, "file_path", "left")
-    w = Window.partitionBy("channel").orderBy(F.col("file_time").asc_nulls_last(), "file_path", "priority") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("channel", "file_path", "priority", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    offsets = running_total(counts, ["channel"], file_day(), ["file_time", "file_path", "priority"], F.col("_n"), "_off") \
+        .select("channel", "file_path", "priority", "_off")
     return numbered.join(offsets, ["channel", "file_path", "priority"]).select(
         "channel", "entity", "file_path", "row_no", (F.col("_off") + F.col("_in") + 1).cast("bigint").alias("seq"))
 

@@ -244,15 +244,12 @@ def stamp(df: DataFrame, market: Market, with_language: bool) -> DataFrame:
     return df.withColumns(cols)
 
 
-def load_feed(spark: SparkSession, data_dir: str, job: FeedJob,
-              markets: dict[str, Market] | None = None) -> FeedLoad:
-    """Map, validate and stamp one feed."""
-    markets = markets or load_markets(spark, data_dir)
-    market = markets[job.market_id]
-    raw = feed_input(spark, data_dir, job, market).withColumn("channel", channel_of(F.col("file_path")))
+def map_feed(raw: DataFrame, job: FeedJob, market: Market, copies: bool) -> FeedLoad:
+    """Map, validate and stamp a feed's raw rows; with ``copies``, rows of the same place are one row."""
+    raw = raw.withColumn("channel", channel_of(F.col("file_path")))
     sources = [c for c in raw.columns if c not in ("file_path", job.row_col)]
     mapped = map_fields(raw, job.fields, keep=["file_path", job.row_col, *sources])
-    if job.source == "sheet":  # after the mapping, so that typed fields are shuffled and not the cells
+    if copies:  # after the mapping, so that typed fields are shuffled and not the cells
         mapped = mapped.dropDuplicates(["file_path", job.row_col])
     ok, bad = split_valid(mapped)
     if job.primary:
@@ -261,3 +258,11 @@ def load_feed(spark: SparkSession, data_dir: str, job: FeedJob,
         ok = ok.withColumn("full_name", full_name(F.col("first_name"), F.col("last_name")))
     ok = stamp(ok, market, "language" in job.columns)
     return FeedLoad(job, market, mapped, ok.select(*job.columns), bad)
+
+
+def load_feed(spark: SparkSession, data_dir: str, job: FeedJob,
+              markets: dict[str, Market] | None = None) -> FeedLoad:
+    """Load one feed from its table."""
+    markets = markets or load_markets(spark, data_dir)
+    market = markets[job.market_id]
+    return map_feed(feed_input(spark, data_dir, job, market), job, market, copies=job.source == "sheet")

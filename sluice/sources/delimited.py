@@ -10,6 +10,8 @@ keep it linear on long quoted comments.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ from ..functions.blank import _col
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
              "None", "<NA>", "#N/A", "#NA")
 
-_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
-_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
+
+
+def _field_pattern(separator: str, quote: str) -> str:
+    """A separator and the field behind it, for single characters ``separator`` and ``quote``."""
+    s, q = re.escape(separator), re.escape(quote)
+    return rf"{s}({q}(?:[^{q}]++|{q}{q})*+{q}?[^{s}]*+|[^{s}]*+)"
 
 
 def strip_carriage_return(c: Column | str) -> Column:
@@ -29,19 +35,22 @@ def strip_carriage_return(c: Column | str) -> Column:
     return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+def _unquote(field: Column, quote: str) -> Column:
+    q = re.escape(quote)
+    quoted = rf"(?s)\A{q}((?:[^{q}]++|{q}{q})*+){q}?(.*)\z"
+    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit(quote * 2), F.lit(quote))
+    return F.when(field.startswith(quote), F.concat(inner, F.regexp_extract(field, quoted, 2))).otherwise(field)
 
 
-def split_record(record: Column | str) -> Column:
-    """Decoded fields of one record, with missing-value tokens as null."""
+def split_record(record: Column | str, separator: str = ",", quote: str = '"', missing: tuple[str, ...] = NA_TOKENS) -> Column:
+    """Decoded fields of one record, with the tokens of ``missing`` as null."""
     rec = strip_carriage_return(record)
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(_FIELD), 1), _unquote)
-    # Records without a quote character split on every comma.
-    plain = F.split(rec, ",", -1)
-    raw = F.when(rec.contains('"'), quoted).otherwise(plain)
-    return F.transform(raw, lambda v: F.when(~v.isin(*NA_TOKENS), v))
+    found = F.regexp_extract_all(F.concat(F.lit(separator), rec), F.lit(_field_pattern(separator, quote)), 1)
+    quoted = F.transform(found, lambda field: _unquote(field, quote))
+    # Records without a quote character split on every separator.
+    plain = F.split(rec, re.escape(separator), -1)
+    raw = F.when(rec.contains(quote), quoted).otherwise(plain)
+    return F.transform(raw, lambda v: F.when(~v.isin(*missing), v)) if missing else raw
 
 
 def parse_records(lines: DataFrame, line_col: str = "line", width: int = 13,

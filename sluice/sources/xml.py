@@ -29,7 +29,7 @@ BOOK_SCHEMA = T.StructType([
     ])),
 ])
 
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "mode": "PERMISSIVE"}
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "mode": "PERMISSIVE"}
 
 
 def _empty_to_null(c: Column) -> Column:
@@ -42,10 +42,11 @@ def parse_book(xml: Column | str) -> Column:
 
     The fields are cleaned inside ``transform``, so each element is parsed once however many are used.
     """
-    return F.get(F.transform(F.array(F.from_xml(_col(xml), BOOK_SCHEMA, _XML_OPTIONS)), _clean_book), 0)
+    return F.get(F.transform(F.array(F.from_xml(_col(xml), BOOK_SCHEMA, XML_OPTIONS)), clean_book), 0)
 
 
-def _clean_book(b: Column) -> Column:
+def clean_book(b: Column) -> Column:
+    """The fields of a record read with ``BOOK_SCHEMA``; empty elements become null."""
     authors = F.transform(F.coalesce(b["author"], F.array().cast("array<string>")), _empty_to_null)
     return F.struct(
         _empty_to_null(b["_id"]).alias("id"),
