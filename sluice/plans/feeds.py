@@ -251,6 +251,11 @@ def map_feed(raw: DataFrame, job: FeedJob, market: Market, copies: bool) -> Feed
     mapped = map_fields(raw, job.fields, keep=["file_path", job.row_col, *sources])
     if copies:  # after the mapping, so that typed fields are shuffled and not the cells
         mapped = mapped.dropDuplicates(["file_path", job.row_col])
+    return validated(mapped, job, market)
+
+
+def validated(mapped: DataFrame, job: FeedJob, market: Market) -> FeedLoad:
+    """The load of mapped candidate rows: accepted ones stamped, rejected ones with their first failing field."""
     ok, bad = split_valid(mapped)
     if job.primary:
         ok = ok.withColumn("_id", document_id(market.doc_prefix, F.col("file_path"), F.col(job.row_col)))

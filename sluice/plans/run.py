@@ -6,12 +6,14 @@ outputs under a target root:
 * ``<root>/<channel>/<collection>/version=<run>``: the new state of each
   collection: the stored rows outside the market's replace scope plus the
   accepted records (an empty load leaves the scope's rows in place);
+* ``<root>/candidates/<entity>/run=<run>``: the mapped candidate rows, from which all else is derived;
 * ``<root>/audit/rejects`` and ``<root>/audit/report``, partitioned by ``run_id``:
   rejected rows with their messages, and per-file counts (a rerun replaces its own partition).
 
-New versions are written next to the old ones, so a failed run leaves the
-previous state readable; the caller points readers at the new version once
-every write has finished.
+Files are loaded by batch: a batch waits until all its required files (such as a label file) are
+present, and one bad file rejects its whole batch. Once every new version is written, one commit
+record makes all of them current together (``read_current``), so a run that fails on the way
+leaves every collection as it was.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.rules import apply_rules, for_entity
+from ..operators.rules import apply_rules
 from ..session import work_dir
-from ..operators.store import append_to_audit, replace_scope, scope_predicate, write_version
+from ..operators.store import append_to_audit, commit_versions, replace_scope, scope_predicate, write_version
 from ..sources.tables import read_table
-from .feeds import FEEDS, load_feed
+from .feeds import FEEDS, load_feed, validated
 from .loads import COLLECTIONS
 from .markets import load_markets
+from .routing import batch_outcomes
 
 
 # Field that carries each entity's own business id, where it has one.
@@ -65,12 +68,18 @@ def run_feed(spark: SparkSession, tables_dir: str, market_id: str, target_root:
     """
     markets = load_markets(spark, tables_dir)
     market = markets[market_id]
-    jobs = [j for j in FEEDS.values() if j.market_id == market_id]
-    loads = [load_feed(spark, tables_dir, j, markets) for j in jobs]
-    entities = apply_rules({ld.job.entity: ld.accepted for ld in loads}, after=after_rules or [
-        for_entity(ld.job.entity, lambda df: df) for ld in loads])
+    loads = []
+    for job in (j for j in FEEDS.values() if j.market_id == market_id):  # parsed once; all else reads the candidates
+        path = os.path.join(target_root, "candidates", job.entity, f"run={run_id}")
+        load_feed(spark, tables_dir, job, markets).candidates.write.parquet(path)
+        loads.append(validated(spark.read.parquet(path), job, market))
+    with_rows = reduce(DataFrame.unionByName, [ld.candidates.select("file_path") for ld in loads])
+    outcomes = batch_outcomes(spark, tables_dir, with_rows).where(F.col("market_id") == market_id)
+    processed = outcomes.where(F.col("status") == "processed").select(F.col("path").alias("file_path"))
+    entities = apply_rules({ld.job.entity: ld.accepted.join(processed, "file_path", "left_semi") for ld in loads}, after=after_rules or [])
     stored = existing if existing is not None else read_table(spark, tables_dir, "stored_documents")
     cycles = {lc.entity: lc for lc in market.lifecycles}
+    versions = {}
     for ld in loads:
         entity, coll = ld.job.entity, COLLECTIONS[ld.job.entity]
         records = entities[entity]
@@ -78,15 +87,16 @@ def run_feed(spark: SparkSession, tables_dir: str, market_id: str, target_root:
             incoming = records.where(F.col("channel") == channel)
             lc = cycles.get(entity)
             scope = scope_predicate(market, coll, channel, lc.filter if lc else None, lc.predicate if lc else "and")
-            existing = stored.where((F.col("collection") == coll) & (F.col("channel") == channel))
+            current = stored.where((F.col("collection") == coll) & (F.col("channel") == channel))
             has_input = F.lit(incoming.limit(1).count() > 0)
             docs = to_documents(incoming, entity, coll, market.doc_prefix, ld.job.row_col)
-            new_state = replace_scope(existing, docs, scope, has_input)
-            write_version(new_state, os.path.join(target_root, channel, coll), run_id)
+            new_state = replace_scope(current, docs, scope, has_input)
+            versions[f"{channel}/{coll}"] = write_version(new_state, os.path.join(target_root, channel, coll), run_id)
     rejects = [ld.rejects_with_messages() for ld in loads]
     reports = [ld.report() for ld in loads]
     append_to_audit(reduce(DataFrame.unionByName, rejects), os.path.join(target_root, "audit", "rejects"), run_id)
     append_to_audit(reduce(DataFrame.unionByName, reports), os.path.join(target_root, "audit", "report"), run_id)
+    commit_versions(spark, target_root, f"{market_id}-{run_id}", versions)
     received = None
     for ld in loads:
         c = entities[ld.job.entity].groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -5,17 +5,24 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators.store import scope_predicate
+from sluice.operators.store import commit_versions, read_current, scope_predicate
+from sluice.plans import routing
 from sluice.plans.feeds import FEEDS, load_feed
 from sluice.plans.markets import load_markets
 from sluice.plans.run import run_feed
 from sluice.sources.tables import read_all_csv, read_table
 
 
+def accepted_of(spark, folder, job):
+    """Accepted records of the files whose batch is complete."""
+    done = routing.file_ledger(spark, folder).where("status = 'processed'").select(F.col("path").alias("file_path"))
+    return load_feed(spark, folder, job).accepted.join(done, "file_path", "left_semi")
+
+
 def test_run_feed_replaces_only_the_scope(spark, small, tmp_path):
     root = str(tmp_path / "target")
     got = {r.target: r.rows for r in run_feed(spark, small, "m_fr", root, "r1").collect()}
-    accepted = load_feed(spark, small, FEEDS["car"]).accepted
+    accepted = accepted_of(spark, small, FEEDS["car"])
     assert got.get("live/car", 0) == accepted.where(F.col("channel") == "live").count()
     m = load_markets(spark, small)["m_fr"]
     stored = read_table(spark, small, "stored_documents").where(
@@ -60,7 +67,7 @@ def test_every_market_replaces_only_its_scope(spark, small, tmp_path, market_id)
     stored = read_table(spark, small, "stored_documents")
     for job in [j for j in FEEDS.values() if j.market_id == market_id]:
         coll = COLLECTIONS[job.entity]
-        accepted = load_feed(spark, small, job).accepted
+        accepted = accepted_of(spark, small, job)
         for ch in ("live", "dark"):
             lc = cycles.get(job.entity)
             scope = scope_predicate(m, coll, ch, lc.filter if lc else None, lc.predicate if lc else "and")
@@ -69,3 +76,35 @@ def test_every_market_replaces_only_its_scope(spark, small, tmp_path, market_id)
             want = existing.count() if incoming == 0 else existing.where(~scope).count() + incoming
             written = spark.read.parquet(os.path.join(root, ch, coll, "version=r1"))
             assert written.count() == want, (job.entity, ch)
+
+
+def test_comments_wait_for_their_label_file(spark, small, tmp_path):
+    """A copy of the tables without label notices: nothing is loaded and the collection keeps its slice."""
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(small):
+        if name != "feed_files.parquet":
+            os.symlink(os.path.join(small, name), tables / name)
+    notices = read_table(spark, small, "feed_files")
+    notices.where("path not like '%labels_%'").write.parquet(str(tables / "feed_files.parquet"))
+    root = str(tmp_path / "target")
+    assert run_feed(spark, str(tables), "m_ca", root, "r1").count() == 0
+    stored = read_table(spark, small, "stored_documents").where("collection = 'automobile' and channel = 'live'")
+    assert read_current(spark, root, "live/automobile").count() == stored.count()
+
+
+def test_versions_become_current_together(spark, tmp_path):
+    root = str(tmp_path)
+    for run, value in (("r1", 1), ("r2", 2)):
+        paths = {}
+        for name in ("live/a", "live/b"):
+            paths[name] = f"{root}/{name}/{run}"
+            spark.range(value).write.parquet(paths[name])
+            if run == "r2":
+                assert read_current(spark, root, "live/a").count() == 1  # written, not committed
+        commit_versions(spark, root, run, paths)
+        assert [read_current(spark, root, name).count() for name in paths] == [value, value]
+    commit_versions(spark, root, "r3", {"live/b": f"{root}/live/b/r1"})
+    assert [read_current(spark, root, name).count() for name in paths] == [2, 1]
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, root, "dark/a")
