@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.store import append_to_audit
 from ..session import work_dir
 from ..streaming.arrival import loaded_versions, run_ingest
-from ..streaming.feed_sets import batch_states, run_feed_sets
+from ..streaming.feed_sets import batch_states, run_feed_sets, waiting_batches
 from .loads import (LOAD_BOOK_CATALOG_SQL, LOAD_CAR_LISTING_FEED_SQL, LOAD_JPCAR_FEED_SQL,
                     LOAD_LEDGER_FIXED_WIDTH_SQL, LOAD_PERSON_FEED_SQL)
+from .markets import load_markets
 from .routing import _CLASSIFIED
 
 
@@ -20,9 +22,13 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def await_feed_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment-market batch: which files arrived, whether it is ready, and the releasing event."""
+    """Every comment-market batch: which files arrived, whether it is ready, and the releasing event.
+
+    The missing files of waiting batches are written to an audit table beside the job's state.
+    """
     state = work_dir(spark, "feed-sets")
     run_feed_sets(spark, data_dir, data_dir, state, glob="feed_files.parquet")
+    append_to_audit(waiting_batches(spark, state, load_markets(spark, data_dir)), f"{state}/missing", "1")
     return batch_states(spark, state)
 
 

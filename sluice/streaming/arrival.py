@@ -7,6 +7,8 @@ already in the ledger, loads the new ones with their market's feed load, and
 records them in the ledger. Restarting from the checkpoint resumes after the
 last committed micro-batch; a replayed micro-batch rewrites only its own
 ledger and collection folders, so it never loads a version twice or skips one.
+A re-upload replaces the file's earlier records: readers take a file's records
+from the latest micro-batch that loaded it (``loaded_records``).
 """
 
 from __future__ import annotations
@@ -65,8 +67,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
     done = _ledger(spark, state_dir).where(F.col("batch_id") < batch_id)
     fresh = new_versions(batch, routes, markets, done).persist()
     paths = fresh.select(F.col("path").alias("file_path")).distinct()
-    counts = []
-    for job in MARKET_LOADS.values():
+    arrived = {row.market_id for row in fresh.select("market_id").distinct().collect()}  # at most one row a market
+    counts = [spark.createDataFrame([], "path string, records bigint")]
+    for job in (job for market_id, job in MARKET_LOADS.items() if market_id in arrived):
         accepted = restrict_to_paths(load_feed(spark, tables_dir, job, markets).accepted, paths)
         target = os.path.join(state_dir, "collections", job.entity, f"batch_id={batch_id}")
         accepted.write.mode("overwrite").parquet(target)
@@ -97,6 +100,17 @@ def run_ingest(spark: SparkSession, notices_dir: str, tables_dir: str, state_dir
     q.awaitTermination()
 
 
+def loaded_records(spark: SparkSession, state_dir: str, entity: str) -> DataFrame:
+    """The records of an entity as they stand: of each file, those of its latest upload.
+
+    An upload without accepted records removes the earlier ones. An entity of which no file was
+    ever loaded has no table to read.
+    """
+    latest = _ledger(spark, state_dir).groupBy(F.col("path").alias("file_path")).agg(F.max("batch_id").alias("batch_id"))
+    records = spark.read.parquet(os.path.join(state_dir, "collections", entity))
+    return records.join(latest, ["file_path", "batch_id"], "left_semi").drop("batch_id")
+
+
 def loaded_versions(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger: one row per loaded file version."""
     return _ledger(spark, state_dir).select("path", "modification_time", "market_id", "channel", "first_event_id",

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.routing import batch_token, classify
+from ..operators.routing import batch_token, classify, missing_feeds
 from ..plans.feeds import COMMENT, load_feed
-from ..plans.markets import load_markets, load_routes
+from ..plans.markets import Market, load_markets, load_routes
 from ..sources.tables import directory_of, file_name
 from .arrival import NOTICE_SCHEMA, restrict_to_paths
 
@@ -101,6 +101,13 @@ def batch_states(spark: SparkSession, state_dir: str) -> DataFrame:
         .select("directory", "token", "s.*")
 
 
+def waiting_batches(spark: SparkSession, state_dir: str, markets: dict[str, Market], market_id: str = "m_ca") -> DataFrame:
+    """Batches that still wait, with the required files that have not arrived: ``directory``, ``token``, ``present`` and ``missing``."""
+    present = F.array_compact(F.array(file_name(F.col("comments_path")), file_name(F.col("labels_path"))))
+    return batch_states(spark, state_dir).where(~F.col("ready")).select("directory", "token", present.alias("present")).withColumn(
+        "missing", missing_feeds(F.col("present"), F.lit(market_id), markets))
+
+
 def loaded_comments(spark: SparkSession, state_dir: str) -> DataFrame:
     """Comment records loaded from released batches, with the trigger that loaded them."""
     return spark.read.parquet(os.path.join(state_dir, "loaded"))

@@ -77,3 +77,35 @@ def test_released_batches_are_loaded_once(spark, small, tmp_path):
     assert got.count() == got.select("file_path", "line_no").distinct().count()
     want = load_comment_feed(spark, small).where(F.col("file_path").isin(released))
     assert got.count() == want.count()
+
+
+def test_a_reupload_replaces_the_records_of_its_file(spark, small, tmp_path):
+    from sluice.plans.loads import load_book_catalog
+    from sluice.streaming.arrival import loaded_records
+    src, state = tmp_path / "notices", str(tmp_path / "state")
+    src.mkdir()
+    notices = pq.read_table(os.path.join(small, "feed_files.parquet"))
+    files = load_book_catalog(spark, small).groupBy("file_path").count().collect()
+    rows = notices.filter([row["path"] == files[0].file_path and row["event_type"].startswith("ObjectCreated")
+                           for row in notices.to_pylist()]).slice(0, 1)
+    pq.write_table(rows, src / "first.parquet")
+    run_ingest(spark, str(src), small, state)
+    later = rows.to_pylist()[0]
+    later |= {"event_id": later["event_id"] + 10**9, "modification_time": later["modification_time"].replace(year=2027)}
+    pq.write_table(rows.from_pylist([later], rows.schema), src / "second.parquet")
+    run_ingest(spark, str(src), small, state)
+    assert loaded_versions(spark, state).count() == 2
+    assert loaded_records(spark, state, "books").count() == files[0]["count"]
+
+
+def test_waiting_batches_name_their_missing_files(spark, small, tmp_path):
+    from sluice.plans.markets import load_markets
+    from sluice.streaming.feed_sets import waiting_batches
+    src, state = tmp_path / "notices", str(tmp_path / "state")
+    src.mkdir()
+    notices = pq.read_table(os.path.join(small, "feed_files.parquet"))
+    kept = notices.filter(["labels_" not in path for path in notices["path"].to_pylist()])
+    pq.write_table(kept, src / "comments.parquet")
+    run_feed_sets(spark, str(src), small, state)
+    waiting = waiting_batches(spark, state, load_markets(spark, small)).collect()
+    assert waiting and all(len(r.present) == 1 and len(r.missing) == 1 and "labels" in r.missing[0] for r in waiting)
