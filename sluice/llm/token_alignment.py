@@ -23,6 +23,7 @@ from .flat_arrays import ranges, slices
 from .tables import stored
 
 PIECES = "piece_bpe_32k.model"
+PROBED = 8  # common ends in a row before strides grow
 
 
 def piece_model_path(folder: str | None = None) -> str:
@@ -59,36 +60,47 @@ def piece_tokens(path: str) -> tuple[np.ndarray, np.ndarray]:
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of tokens of each side up to every common end, from the two lists of token ends.
 
-    The lists are compared at the current shift between their indices, in strides that double
-    while they agree and halve after the first difference, so one-to-one stretches cost few
-    comparisons. Where they differ, single steps lead to the next common end and the shift there.
-    Both lists rise and have the same last value.
+    The lists are compared at the current shift between their indices: one by one at first, then in
+    strides that double while they agree and halve after a difference, so long one-to-one stretches
+    cost few comparisons. Where they differ, single steps lead to the next common end and the shift
+    there. Both lists rise and have the same last value.
     """
-    left, right = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
-    ends_a, ends_b = a.tolist(), b.tolist()
+    left, right, size = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes(), len(a)
+    ends_a, ends_b = [*a.tolist(), -1], [*b.tolist(), -2]
     found: list[tuple[int, int, int]] = []
-    i = j = 0
-    while i < len(ends_a):
-        start, shift, stride, growing = i, 4 * (j - i), 1, True
-        while stride:
-            at, end = 4 * i, 4 * (i + stride)
-            if end <= len(left) and left[at:end] == right[at + shift:end + shift]:
-                i += stride
-                stride *= 2 if growing else 1
-            else:
-                growing = False
-                stride //= 2
-        if i > start:
-            found.append((start + 1, j + 1, i - start))
-            j += i - start
-        if i < len(ends_a):
-            while ends_a[i] != ends_b[j]:
-                if ends_a[i] < ends_b[j]:
+    i = j = resumed = 0
+    while i < size:
+        start = i
+        probe = i + PROBED
+        while i < probe and ends_a[i] == ends_b[j]:
+            i += 1
+            j += 1
+        if i == probe:
+            shift, stride, growing = 4 * (j - i), PROBED, True
+            while stride:
+                at, end = 4 * i, 4 * (i + stride)
+                if end <= len(left) and left[at:end] == right[at + shift:end + shift]:
+                    i += stride
+                    stride *= 2 if growing else 1
+                else:
+                    growing = False
+                    stride //= 2
+            j = i + shift // 4
+        # The end at which a stretch resumes has the shift of the stretch.
+        found.append((start + 1 - resumed, j - i + start + 1 - resumed, i - start + resumed))
+        resumed = 0
+        if i < size:
+            end_a, end_b = ends_a[i], ends_b[j]
+            while end_a != end_b:
+                if end_a < end_b:
                     i += 1
+                    end_a = ends_a[i]
                 else:
                     j += 1
-            i, j = i + 1, j + 1
-            found.append((i, j, 1))
+                    end_b = ends_b[j]
+            i, j, resumed = i + 1, j + 1, 1
+    if resumed:
+        found.append((i, j, 1))
     first_a, first_b, count = np.array(found, np.int64).reshape(-1, 3).T
     return ranges(first_a, count), ranges(first_b, count)
 
