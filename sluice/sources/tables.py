@@ -56,11 +56,3 @@ def sheet_data_rows(spark: SparkSession, data_dir: str, prefix: str | None = Non
     if drop_blank:
         rows = rows.where(~all_blank("cells"))
     return rows if keep_copies else rows.dropDuplicates(["file_path", "sheet", "row_no"])
-
-
-def read_all_csv(spark: SparkSession, path: str, sep: str = ",", infer: bool = True) -> DataFrame:
-    """Every CSV file under ``path`` (recursively) with header names, doubled-quote escapes and
-    quoted line breaks; types inferred unless ``infer`` is false. Each row keeps its source file."""
-    return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("inferSchema", infer).option("recursiveFileLookup", True)
-            .csv(path).withColumn("_file", F.col("_metadata.file_path")))

@@ -10,7 +10,8 @@ from sluice.plans import routing
 from sluice.plans.feeds import FEEDS, load_feed
 from sluice.plans.markets import load_markets
 from sluice.plans.run import run_feed
-from sluice.sources.tables import read_all_csv, read_table
+from sluice.sources.csv_folder import read_all_csv, with_inferred_types
+from sluice.sources.tables import read_table
 
 
 def accepted_of(spark, folder, job):
@@ -35,14 +36,18 @@ def test_run_feed_replaces_only_the_scope(spark, small, tmp_path):
     assert rejects.count() == load_feed(spark, small, FEEDS["car"]).rejected.count()
 
 
-def test_read_all_csv_keeps_every_file(spark, tmp_path):
-    d = tmp_path / "csv"
-    (d / "a").mkdir(parents=True)
-    # Made-up rows for the test: a quoted comma, a doubled quote and a line break.
-    (d / "a" / "one.csv").write_text('id,name\n1,"x, y"\n2,"say ""hi"""\n')
-    (d / "two.csv").write_text('id,name\n3,"multi\nline"\n')
-    rows = sorted((r.id, r.name) for r in read_all_csv(spark, str(d)).collect())
-    assert rows == [(1, "x, y"), (2, 'say "hi"'), (3, "multi\nline")]
+def test_csv_files_join_by_header_name(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    # Made-up rows for the test: a quoted comma, a doubled quote, a line break, other columns and another order.
+    (tmp_path / "a" / "one.csv").write_text('id,name\n1,"x, y"\n2,"say ""hi"""\n')
+    (tmp_path / "two.csv").write_text('\ufeffname,id,zip\n"multi\nline",3,0123\nNA,4.5,\n')
+    (tmp_path / "none.csv").write_text("")
+    table = read_all_csv(spark, str(tmp_path))
+    assert sorted((r.id, r.name, r.zip) for r in table.collect()) == [
+        ("1", "x, y", None), ("2", 'say "hi"', None), ("3", "multi\nline", "0123"), ("4.5", None, None)]
+    typed = with_inferred_types(table)
+    assert {f.name: f.dataType.simpleString() for f in typed.schema} == {"file_path": "string", "id": "double", "name": "string", "zip": "string"}
+    assert sorted(r.id for r in typed.collect()) == [1, 2, 3, 4.5]
 
 
 @pytest.mark.parametrize(("market_id", "collection"), [("m_fr", "car"), ("m_ca", "automobile")])
