@@ -29,11 +29,11 @@ from .words import range_hashes, text_slices
 LENGTH = 100
 ANCHOR = 24
 REACH = LENGTH - ANCHOR
-SORTED_TEXTS = 8
+ARRAY_TEXTS = 16
 BATCH_ROWS = 8_000
 PART_ROWS = 20_000
 LAST = 2**63 - 1
-FOUND = "order long, low long, high long, anchor long, around binary"
+FOUND = "order long, low long, high long, anchor long, parts int, around binary"
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -82,8 +82,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row, end, data, offsets in text_slices(batch["text"]):
             own = places.slice(row, end - row)
             doc = np.repeat(np.arange(end - row), np.diff(own.offsets.to_numpy()))
-            at = np.sort(own.flatten().to_numpy() + (doc << 40)) & (2**40 - 1)
-            at = at + offsets[doc]
+            at, parts = own.flatten().flatten()
+            at = at.to_numpy()
+            sort = np.lexsort((at, doc))
+            at = at[sort] + offsets[doc]
             low, high = np.maximum(at - REACH, offsets[doc]), np.minimum(at + LENGTH, offsets[doc + 1])
             content = range_hashes(data, low, high)
             anchor = range_hashes(data, at, at + ANCHOR)
@@ -95,54 +97,78 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             around = [text[a:b] if f else None for a, b, f in zip(low.tolist(), high.tolist(), first.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(order), pa.array(begin), pa.array(high - offsets[doc]), pa.array(anchor.view(np.int64)),
-                 pa.array(around, pa.binary())], ["order", "low", "high", "anchor", "around"])
+                 parts.take(pa.array(sort)), pa.array(around, pa.binary())], ["order", "low", "high", "anchor", "parts", "around"])
+
+
+def _differ(strings: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the strings at positions ``a`` and ``b`` differ, pair by pair."""
+    parts = [(strings[a[k:k + 50_000]] != strings[b[k:k + 50_000]]).any(1) for k in range(0, len(a), 50_000)]
+    return np.concatenate((np.zeros(0, bool), *parts))
+
+
+def _sorted_strings(array: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ``LENGTH``-byte strings in suffix order, for the texts of each suffix array: text, position in
+    ``data``, and whether the string differs from the one before it."""
+    sizes = np.diff(offsets)
+    cells = sizes + 1
+    symbols = np.ones(int(cells.sum()), np.int64)
+    ends = np.cumsum(cells)
+    source, where = ranges(offsets[:-1], sizes), ranges(ends - cells, sizes)
+    symbols[where] = data[source].astype(np.int64) + 2
+    last = np.concatenate((np.diff(array) > 0, [True]))
+    symbols[ends[last] - 1] = 0
+    bounds = np.concatenate(([0], ends[last]))
+    text_at = np.full(len(symbols), -1)
+    text_at[where] = source
+    text_at = np.insert(text_at, bounds[:-1], -1)
+    order = text_at[suffix_arrays(np.insert(symbols, bounds[:-1], 1), bounds + np.arange(len(bounds)))]
+    order = order[order >= 0]
+    text = np.searchsorted(offsets, order, "right") - 1
+    whole = order + LENGTH <= offsets[text + 1]
+    order, text = order[whole], text[whole]
+    new = np.ones(len(order), bool)
+    if len(order):
+        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+        new[1:] = (np.diff(array[text]) != 0) | _differ(strings, order[:-1], order[1:])
+    return text, order, new
+
+
+def _numbers(group: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number for each string at ``at``, shared by equal ones of a group. Strings meet by hash, then their bytes are compared."""
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    code = range_hashes(data, at, at + LENGTH)
+    sort = np.lexsort((code, group))
+    same = (np.diff(code[sort]) == 0) & (np.diff(group[sort]) == 0)
+    if _differ(strings, at[sort[:-1][same]], at[sort[1:][same]]).any():
+        code = np.unique(strings[at].view(f"S{LENGTH}").ravel(), return_inverse=True)[1]
+        sort = np.lexsort((code, group))
+        same = (np.diff(code[sort]) == 0) & (np.diff(group[sort]) == 0)
+    number = np.empty(len(at), np.int64)
+    number[sort] = np.cumsum(np.concatenate(([True], ~same)))
+    return number
 
 
 def _equal_strings(group: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ``LENGTH``-byte strings of the texts in ``data``: text, position, and a number shared by equal ones of a group.
 
-    Groups of up to ``SORTED_TEXTS`` texts are ordered by suffix arrays; in larger ones, where
-    thousands of texts share little more than the anchor, the strings meet by a hash.
+    Every ``ARRAY_TEXTS`` texts of a group share a suffix array; the distinct strings of a group's arrays are then matched.
     """
-    sizes = np.diff(offsets)
     begins = np.flatnonzero(np.concatenate(([True], np.diff(group) > 0)))
     members = np.diff(np.append(begins, len(group)))
-    small = np.repeat(members <= SORTED_TEXTS, members)
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    if small.any():
-        chosen = np.flatnonzero(small)
-        cells = sizes[chosen] + 1
-        symbols = np.ones(int(cells.sum()), np.int64)
-        ends = np.cumsum(cells)
-        source = ranges(offsets[chosen], sizes[chosen])
-        where = ranges(ends - cells, sizes[chosen])
-        symbols[where] = data[source].astype(np.int64) + 2
-        last = np.concatenate((np.diff(group[chosen]) > 0, [True]))
-        symbols[ends[last] - 1] = 0
-        bounds = np.concatenate(([0], ends[last]))
-        guarded = np.insert(symbols, bounds[:-1], 1)
-        bounds = bounds + np.arange(len(bounds))
-        text_at = np.full(len(symbols), -1)
-        text_at[where] = source
-        text_at = np.insert(text_at, np.concatenate(([0], ends[last]))[:-1], -1)
-        order = text_at[suffix_arrays(guarded, bounds)]
-        order = order[order >= 0]
-        text = np.searchsorted(offsets, order, "right") - 1
-        whole = order + LENGTH <= offsets[text + 1]
-        order, text = order[whole], text[whole]
-        new = np.ones(len(order), bool)
-        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH) if len(data) >= LENGTH else data[:0]
-        for k in range(1, len(order), 50_000):
-            a, b = order[k - 1:k + 49_999], order[k:k + 50_000]
-            new[k:k + 50_000] = (group[text[k:k + 50_000]] != group[text[k - 1:k - 1 + len(b)]]) | (
-                windows[a[:len(b)]] != windows[b]).any(1)
-        found.append((text, order - offsets[text], np.cumsum(new).astype(np.uint64)))
-    if not small.all():
-        chosen = np.flatnonzero(~small & (sizes >= LENGTH))
-        at = ranges(offsets[chosen], sizes[chosen] - LENGTH + 1)
-        text = np.repeat(chosen, sizes[chosen] - LENGTH + 1)
-        found.append((text, at - offsets[text], range_hashes(data, at, at + LENGTH) | np.uint64(1 << 63)))
-    return tuple(map(np.concatenate, zip(*found)))
+    array = np.cumsum((np.arange(len(group)) - np.repeat(begins, members)) % ARRAY_TEXTS == 0)
+    found, low = [], 0
+    while low < len(group):
+        high = int(np.searchsorted(array, array[min(low + BATCH_ROWS, len(group)) - 1], "right"))
+        text, at, new = _sorted_strings(array[low:high], data, offsets[low:high + 1])
+        found.append((text + low, at, new))
+        low = high
+    text, at, new = map(np.concatenate, zip(*found))
+    first = np.flatnonzero(new)
+    number = np.arange(len(first))
+    shared = np.repeat(members > ARRAY_TEXTS, members)[text[first]]
+    if shared.any():
+        number[shared] = len(first) + _numbers(group[text[first[shared]]], data, at[first[shared]])
+    return text, at - offsets[text], number[np.cumsum(new) - 1]
 
 
 def _spans(order: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,14 +257,12 @@ def repeated_spans(texts: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     ``texts`` has ``order`` (a number that ranks documents) and ``text``. Spans may overlap.
     """
     places = stored(texts.mapInArrow(_anchor_rows, "anchor long, order long, at long"), "anchors")
-    repeated = places.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
-    wanted = places.join(repeated, "anchor", "left_semi").groupBy("order").agg(F.collect_list("at").alias("places"))
+    repeated = places.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select(
+        "anchor", F.ceil(F.col("uses") / part_rows).cast("int").alias("parts"))
+    wanted = places.join(repeated, "anchor").groupBy("order").agg(F.collect_list(F.struct("at", "parts")).alias("places"))
     found = stored(texts.join(wanted, "order").select("order", "text", "places").mapInArrow(_surroundings, FOUND), "surroundings")
     copied = found.where("around is null and high - low >= 100").select("order", "low", "high")
-    kept = found.where("around is not null")
-    sizes = kept.groupBy("anchor").agg(F.count("*").alias("texts")).select(
-        "anchor", F.ceil(F.col("texts") / part_rows).cast("int").alias("parts"))
-    dealt = (kept.join(sizes, "anchor").withColumn("part", F.pmod(F.xxhash64("order", "low"), "parts").cast("int"))
+    dealt = (found.where("around is not null").withColumn("part", F.pmod(F.xxhash64("order", "low"), "parts").cast("int"))
              .repartition("anchor", "part").sortWithinPartitions("anchor", "part"))
     compared = stored(dealt.mapInArrow(_compared, "order long, low long, high long, string binary"), "repeats")
     firsts = compared.where("string is not null")
@@ -270,8 +294,6 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       ["n_removed", "n_spans", "kept_text"])
 
 
-
-
 def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Each document without the bytes that repeat earlier text.
 

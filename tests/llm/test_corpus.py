@@ -137,6 +137,25 @@ def test_repeated_strings_equal_brute_force(docs, none, part_rows):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("clash", [False, True])
+def test_large_groups_equal_brute_force(monkeypatch, clash):
+    """Many texts around one anchor, also when different strings share a hash."""
+    if clash:
+        monkeypatch.setattr(repeated_text, "range_hashes", lambda data, low, high: data[low].astype(np.uint64) % np.uint64(3))
+    pick = np.random.default_rng(1)
+    shared = pick.integers(97, 100, (4, 60)).astype(np.uint8)
+    texts = [np.concatenate((shared[pick.integers(4)], shared[0], shared[pick.integers(4)]))[pick.integers(30):] for _ in range(90)]
+    group = np.repeat([3, 4, 7], [50, 1, 39])
+    offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+    text, at, number = repeated_text._equal_strings(group, np.concatenate(texts), offsets)
+    assert len(text) == sum(len(t) - 99 for t in texts)
+    strings = {}
+    for t, a, n in zip(text, at, number):
+        strings.setdefault((group[t], texts[t][a:a + 100].tobytes()), set()).add((group[t], n))
+    assert all(len(numbers) == 1 for numbers in strings.values())
+    assert len(set.union(*strings.values())) == len(strings)
+
+
 def test_packing_round_trip(docs, texts, none):
     rows = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     for number, text in enumerate(texts):
