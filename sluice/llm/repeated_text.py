@@ -24,7 +24,7 @@ from ..session import work_dir
 from ..sources.tables import read_table
 from .suffix_order import ranges, suffix_arrays
 from .tables import stored
-from .words import range_hashes, text_slices
+from .words import mix, range_hashes, text_slices
 
 LENGTH = 100
 ANCHOR = 24
@@ -148,6 +148,40 @@ def _numbers(group: np.ndarray, data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return number
 
 
+def _copies(group: np.ndarray, order: np.ndarray, low: np.ndarray, data: np.ndarray, starts: np.ndarray,
+            ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts ``data[start:end]`` equal an earlier one of their group, and which of these lie at another place."""
+    content, size, own = range_hashes(data, starts, ends), ends - starts, np.arange(len(group))
+    sort = np.lexsort((low, order, content, group))
+    first = np.concatenate(([True], (np.diff(group[sort]) != 0) | (np.diff(content[sort]) != 0)))
+    earliest = np.empty_like(sort)
+    earliest[sort] = sort[first][np.cumsum(first) - 1]
+    copy = (earliest != own) & (size == size[earliest])
+    rows = np.flatnonzero(copy)
+    if len(rows):
+        unequal = data[ranges(starts[rows], size[rows])] != data[ranges(starts[earliest[rows]], size[rows])]
+        copy[rows] = ~np.logical_or.reduceat(unequal, np.cumsum(size[rows]) - size[rows])
+    return copy, copy & ((order != order[earliest]) | (low != low[earliest])) & (size >= LENGTH)
+
+
+def _shared_parts(group: np.ndarray, data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Texts with a string whose hash occurs again in their group, and where the first such string starts and the last one ends.
+
+    Nothing else can hold a repeat. Texts marked in ``whole`` keep all their strings.
+    """
+    count = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    at, text = ranges(offsets[:-1], count), np.repeat(np.arange(len(count)), count)
+    code = range_hashes(data, at, at + LENGTH) ^ mix(group.astype(np.uint64))[text]
+    sort = np.argsort(code)
+    same = np.flatnonzero(np.diff(code[sort]) == 0)
+    shared = whole[text]
+    shared[sort[same]] = shared[sort[same + 1]] = True
+    at, text = at[shared], text[shared]
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    last = np.flatnonzero(np.diff(text, append=-1))
+    return text[first], at[first], at[last] + LENGTH
+
+
 def _equal_strings(group: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ``LENGTH``-byte strings of the texts in ``data``: text, position, and a number shared by equal ones of a group.
 
@@ -204,33 +238,41 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = high
 
 
+def _spans_table(order: np.ndarray, low: np.ndarray, high: np.ndarray, strings: list[bytes] | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(order), pa.array(low), pa.array(high), pa.array(strings or [None] * len(order), pa.binary())],
+                                      ["order", "low", "high", "string"])
+
+
 def _distinct_repeats(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Report equal surroundings of an anchor at once and compare the distinct ones.
 
     Equal strings have their anchor at the same place, so surroundings that differ from no
-    others of their anchor hold nothing more to find.
+    others of their anchor hold nothing more to find. The rest are cut to the part they share
+    with others. Where many texts hold one passage, most of these parts are equal again.
     """
     _, _, data, offsets = next(text_slices(table["around"], 1 << 40))
-    content = range_hashes(data, offsets[:-1], offsets[1:])
-    order, low, high = (table[c].to_numpy() for c in ("order", "low", "high"))
-    sort = np.lexsort((low, order, content, group))
-    first = np.concatenate(([True], (np.diff(group[sort]) != 0) | (np.diff(content[sort]) != 0)))
-    earliest = sort[first][np.cumsum(first) - 1]
-    again = sort[(order[sort] != order[earliest]) | (low[sort] != low[earliest])]
-    again = again[high[again] - low[again] >= LENGTH]
-    yield pa.RecordBatch.from_arrays([pa.array(order[again]), pa.array(low[again]), pa.array(high[again]),
-                                      pa.nulls(len(again), pa.binary())], ["order", "low", "high", "string"])
-    kept = np.sort(sort[first])
-    several = np.bincount(group[kept] - group[0])[group[kept] - group[0]] > 1
-    kept = kept[several | (table["parts"].to_numpy()[kept] > 1)]
-    if len(kept):
-        yield from _repeats(table.take(pa.array(kept)), group[kept])
-
-
-def _repeats(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Compare all strings of distinct surroundings, sorted by group."""
-    _, _, data, offsets = next(text_slices(table["around"], 1 << 40))
-    order, start, parts = (table[c].to_numpy() for c in ("order", "low", "parts"))
+    order, low, parts = (table[c].to_numpy() for c in ("order", "low", "parts"))
+    starts, ends = offsets[:-1], offsets[1:]
+    for cut in (False, True):
+        copy, again = _copies(group, order, low, data, starts, ends)
+        yield _spans_table(order[again], low[again], low[again] + (ends - starts)[again])
+        members = np.bincount(group[~copy] - group[0])
+        kept = np.flatnonzero(~copy & ((members[group - group[0]] > 1) | (parts > 1)))
+        sizes = (ends - starts)[kept]
+        data, offsets = data[ranges(starts[kept], sizes)], np.concatenate(([0], np.cumsum(sizes)))
+        group, order, low, parts = group[kept], order[kept], low[kept], parts[kept]
+        if not cut:
+            text, starts, ends = _shared_parts(group, data, offsets, parts > 1)
+            low = low[text] + starts - offsets[text]
+            group, order, parts = group[text], order[text], parts[text]
+        if not len(group):
+            return
+    yield from _repeats(group, order, low, parts, data, offsets)
+
+
+def _repeats(group: np.ndarray, order: np.ndarray, start: np.ndarray, parts: np.ndarray, data: np.ndarray,
+             offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Compare all strings of distinct texts, sorted by group."""
     text, at, code = _equal_strings(group, data, offsets)
     place = start[text] + at
     sort = np.lexsort((place, order[text], code, group[text]))
@@ -238,17 +280,13 @@ def _repeats(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
     new = np.concatenate(([True], (np.diff(code) != 0) | (np.diff(group[text]) != 0)))
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (order[text] != order[text[first]]) | (place != place[first])
-    spans = _spans(order[text[later]], place[later])
-    yield pa.RecordBatch.from_arrays([*map(pa.array, spans), pa.nulls(len(spans[0]), pa.binary())],
-                                     ["order", "low", "high", "string"])
+    yield _spans_table(*_spans(order[text[later]], place[later]))
     split = np.flatnonzero(new & (parts[text] > 1))
     if len(split):
         begins = offsets[text[split]] + place[split] - start[text[split]]
         raw = data.tobytes()
         strings = [hashlib.blake2b(raw[b:b + LENGTH], digest_size=16).digest() for b in begins.tolist()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(order[text[split]]), pa.array(place[split]), pa.array(place[split] + LENGTH), pa.array(strings, pa.binary())],
-            ["order", "low", "high", "string"])
+        yield _spans_table(order[text[split]], place[split], place[split] + LENGTH, strings)
 
 
 def repeated_spans(texts: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
