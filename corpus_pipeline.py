@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, tables folder) and returns the documents that go on; the last
-one returns the packed pieces. Every stage's result is written to the cluster's shared folder
-and read back, so a lost executor or a restart repeats one stage only.
+one returns the packed pieces with their token ids. Every stage's result is written to the
+cluster's shared folder and read back, so a lost executor repeats one stage at most. A run that
+is started again under its own id goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from sluice.llm.mixing import mixed_documents
 from sluice.llm.near_duplicates import drop_near_copies
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality import keep_good
-from sluice.llm.tables import stored
+from sluice.llm.tables import finished
 from sluice.sources.tables import read_table
 
 
@@ -41,8 +44,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of a document lies in the training sequences."""
-    return pack_documents(docs)
+    """The pieces of all texts, with their token ids and their place in the training sequences.
+
+    The mix may take several runs of words from a document. Each has its own ``row``, so ``row``
+    and ``piece`` identify a piece.
+    """
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -54,9 +61,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+def run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table. Give ``run_id`` to continue an earlier run that had this id."""
+    run_id = run_id or uuid.uuid4().hex
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+        docs = finished(spark, name.replace(" ", "_"), run_id, lambda: stage(spark, docs, data_dir))
     return docs

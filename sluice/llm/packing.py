@@ -19,17 +19,19 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 
 
-def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenize each whole text, add the end id and cut only what exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``. A longer document is
-    cut into full pieces, and its first piece holds the rest.
+    cut into full pieces, and its first piece holds the rest. ``with_ids`` adds the token ids and
+    ``row``, a number for each row of ``docs``, which tells rows with one ``doc_id`` apart.
     """
     path = tokenizer or tokenizer_path()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
+            tokens: list[np.ndarray] = []
             for row, text in enumerate(batch["text"]):
                 ids = np.append(encode(path, text.as_py() or "", special=True), END_OF_TEXT).astype("<u4")
                 end = len(ids) % capacity or capacity
@@ -37,15 +39,22 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
                 while start < len(ids):
                     end = min(end, len(ids))
                     rows.append((row, piece, start, end - start, zlib.crc32(ids[start:end])))
+                    if with_ids:
+                        tokens.append(ids[start:end].astype(np.int32))
                     start, end, piece = end, end + capacity, piece + 1
             row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                 pa.array(crc)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            made = {"doc_id": batch["doc_id"].take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start),
+                    "length": pa.array(length), "ids_crc32": pa.array(crc)}
+            if with_ids:
+                made |= {"row": batch["row"].take(pa.array(row)), "ids": pa.array(tokens, pa.list_(pa.int32()))}
+            yield pa.RecordBatch.from_pydict(made)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        pieces, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    if with_ids:
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+            pieces, f"{schema}, row long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def _places(patterns: list) -> tuple[np.ndarray, ...]:
@@ -70,6 +79,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     finds its place by its rank among the pieces of equal length; ranks are counted within
     each stored partition and shifted by the counts of the partitions before it.
     """
+    columns = pieces.columns
     pieces = stored(pieces.withColumn("part", F.spark_partition_id()), "pieces")
     tally = pieces.groupBy("length", "part").agg(F.count("*").alias("pieces"))
     counts = np.zeros(capacity + 1, np.int64)
@@ -91,12 +101,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     inside = Window.partitionBy("part", "length").orderBy("doc_id", "piece", "ids_crc32")
     ranked = pieces.withColumn("inside", F.row_number().over(inside) - 1).join(shift, ["length", "part"])
     return ranked.withColumn("place", place("length", (F.col("shift") + F.col("inside")).cast("long"))).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+        *columns, "place.sequence_id", "place.offset")
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
-    """Tokenized documents packed into sequences; a null or empty text is one piece holding the end id."""
-    return pack(token_pieces(docs, capacity, tokenizer), capacity)
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Tokenized documents packed into sequences; a null or empty text is one piece holding the end id.
+
+    ``with_ids`` adds each piece's token ids, so the pieces of a sequence joined by ``offset`` are the sequence.
+    """
+    return pack(token_pieces(docs, capacity, tokenizer, with_ids), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
