@@ -35,6 +35,19 @@ LEDGER_SCHEMA = ("path string, modification_time timestamp, market_id string, ch
                  "first_event_id bigint, records bigint, batch_id bigint")
 
 
+def notice_stream(spark: SparkSession, notices_dir: str, glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The notification log in ``notices_dir`` as a stream.
+
+    ``glob`` selects files in that folder, or folders that hold the files of one table. It is put
+    in braces because Spark streams a single file only when a pattern names it.
+    """
+    reader = spark.readStream.schema(NOTICE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{notices_dir.rstrip('/')}/{{{glob}}}" if glob else notices_dir)
+
+
 def _ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     path = os.path.join(state_dir, "ledger")
     try:
@@ -88,12 +101,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
 def run_ingest(spark: SparkSession, notices_dir: str, tables_dir: str, state_dir: str,
                glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Process every notification file available now, resuming from the checkpoint in ``state_dir``."""
-    reader = spark.readStream.schema(NOTICE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(notices_dir)
+    stream = notice_stream(spark, notices_dir, glob, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, tables_dir, state_dir))
          .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
          .trigger(availableNow=True).start())

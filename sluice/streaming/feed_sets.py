@@ -24,7 +24,7 @@ from ..operators.routing import batch_token, classify, missing_feeds
 from ..plans.feeds import COMMENT, load_feed
 from ..plans.markets import Market, load_markets, load_routes
 from ..sources.tables import directory_of, file_name
-from .arrival import NOTICE_SCHEMA, restrict_to_paths
+from .arrival import notice_stream, restrict_to_paths
 
 OUT_SCHEMA = ("directory string, token string, channel string, comments_path string, labels_path string, "
               "ready boolean, released_event_id bigint, released_now boolean")
@@ -70,12 +70,7 @@ def run_feed_sets(spark: SparkSession, notices_dir: str, tables_dir: str, state_
                   max_files_per_trigger: int | None = None) -> None:
     """Advance the batch state with every notification file available now."""
     markets, routes = load_markets(spark, tables_dir), load_routes(spark, tables_dir)
-    reader = spark.readStream.schema(NOTICE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    keyed = batch_notices(reader.parquet(notices_dir), routes, markets, market_id)
+    keyed = batch_notices(notice_stream(spark, notices_dir, glob, max_files_per_trigger), routes, markets, market_id)
     updates = keyed.groupBy("directory", "token").applyInPandasWithState(
         _update, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     out = os.path.join(state_dir, "batches")

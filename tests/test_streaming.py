@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import routing
-from sluice.streaming.arrival import loaded_versions, run_ingest
+from sluice.streaming.arrival import loaded_versions, notice_stream, run_ingest
 from sluice.streaming.feed_sets import batch_states, run_feed_sets
 
 
@@ -109,3 +111,22 @@ def test_waiting_batches_name_their_missing_files(spark, small, tmp_path):
     run_feed_sets(spark, str(src), small, state)
     waiting = waiting_batches(spark, state, load_markets(spark, small)).collect()
     assert waiting and all(len(r.present) == 1 and len(r.missing) == 1 and "labels" in r.missing[0] for r in waiting)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_notices_of_one_table_are_found_as_a_file_or_a_folder(spark, tmp_path, as_folder):
+    """The two notices are made up for the test, as is the table beside them that must not be read."""
+    notice = {"event_id": 1, "path": "a/b.csv", "length": 1, "modification_time": None, "event_time": None, "event_type": "ObjectCreated:Put"}
+    schema = pa.schema([("event_id", pa.int64()), ("path", pa.string()), ("length", pa.int64()), ("modification_time", pa.timestamp("us", "UTC")),
+                        ("event_time", pa.timestamp("us", "UTC")), ("event_type", pa.string())])
+    tables, state = tmp_path / "tables", str(tmp_path / "state")
+    (tables / "notices.parquet").mkdir(parents=True) if as_folder else tables.mkdir()
+    target = tables / "notices.parquet" / "part-0.parquet" if as_folder else tables / "notices.parquet"
+    pq.write_table(pa.Table.from_pylist([notice, notice | {"event_id": 2}], schema), target)
+    pq.write_table(pa.Table.from_pylist([notice | {"event_id": 3}], schema), tables / "other.parquet")
+    found = []
+    query = (notice_stream(spark, str(tables), "notices.parquet").writeStream
+             .foreachBatch(lambda df, _: found.extend(row.event_id for row in df.collect()))
+             .option("checkpointLocation", state).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(found) == [1, 2]
