@@ -30,7 +30,7 @@ LENGTH = 100
 ANCHOR = 24
 REACH = LENGTH - ANCHOR
 ARRAY_TEXTS = 8
-BATCH_ROWS = 24_000
+BATCH_ROWS = 12_000
 PART_ROWS = 20_000
 LAST = 2**63 - 1
 FOUND = "order long, low long, high long, anchor long, parts int, around binary"

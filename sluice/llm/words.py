@@ -54,11 +54,20 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+_LOW_BITS = 12
+_UP, _DOWN = _powers(_BASE, 1 << _LOW_BITS), _powers(_INVERSE, 1 << _LOW_BITS)
+
+
+@lru_cache
+def _high_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every 4096th power. Any other is one of these times one of the first 4096, so no table grows with the text."""
+    return tuple(_powers(pow(base, 1 << _LOW_BITS, 2**64), size) for base in (_BASE, _INVERSE))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -70,11 +79,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of ``data[start:end]`` for every pair, equal for equal bytes."""
-    size = 1 << max(12, int(len(data)).bit_length())
-    up, down = _powers(size)
+    blocks = (len(data) >> _LOW_BITS) + 1
+    up, down = _high_powers(1 << blocks.bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    np.multiply(_BYTE_CODE[data], np.multiply.outer(up[:blocks], _UP).ravel()[:len(data)], out=sums[1:])
+    np.cumsum(sums, out=sums)
+    return mix((sums[ends] - sums[starts]) * (down[starts >> _LOW_BITS] * _DOWN[starts & ((1 << _LOW_BITS) - 1)]))
 
 
 def shingle_hashes(hashes: np.ndarray, docs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

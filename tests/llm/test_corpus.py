@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -24,6 +25,7 @@ from sluice.llm import (
     suffix_order,
     token_counts,
     web_archive,
+    words,
 )
 from sluice.llm.bin_packing import plan
 from sluice.llm.bpe import encode, tokenizer_path
@@ -351,3 +353,12 @@ def test_shelves_of_several_lists_search_like_brute_force(spark, monkeypatch):
         assert len(found) == 5 and all(abs(best[i] - s) < 1e-9 for i, s in found.items())
         right += len(found.keys() & set(sorted(best, key=lambda i: (-best[i], i))[:5]))
     assert right >= 0.9 * 5 * len(range(21, 590, 20))
+
+
+def test_hashing_a_long_text_keeps_no_memory():
+    data, at = np.zeros(5_000_000, np.uint8), np.arange(1000)
+    tracemalloc.start()
+    words.range_hashes(data, at, at + 100)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1_000_000
