@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.operators.store import commit_versions, read_current, scope_predicate
 from sluice.plans import routing
 from sluice.plans.feeds import FEEDS, load_feed
+from sluice.plans.loads import load_ledger_fixed_width
 from sluice.plans.markets import load_markets
 from sluice.plans.run import run_feed
 from sluice.sources.csv_folder import read_all_csv, with_inferred_types
@@ -113,3 +114,12 @@ def test_versions_become_current_together(spark, tmp_path):
     assert [read_current(spark, root, name).count() for name in paths] == [2, 1]
     with pytest.raises(FileNotFoundError):
         read_current(spark, root, "dark/a")
+
+
+def test_batch_outcomes_are_settled_once_for_all_targets(spark, small, tmp_path):
+    """Every target reads the stored list of processed files."""
+    root = str(tmp_path)
+    received = {r.target: r.rows for r in run_feed(spark, small, "m_nz", root, "r1").collect()}
+    files = {r.file_path for r in spark.read.parquet(f"{root}/processed/m_nz/run=r1").collect()}
+    lines = [r for r in load_ledger_fixed_width(spark, small).collect() if r.file_path in files]
+    assert files and sum(received.values()) == len(lines)
