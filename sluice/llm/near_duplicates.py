@@ -77,7 +77,8 @@ def _candidate_groups(texts: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("shingles").alias("total")).where(
         "members > 1").select("bucket", F.greatest(F.ceil(F.col("members") / BLOCK_ROWS),
                                                    F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = buckets.join(shared, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # Spark takes the buckets for a small table, as they are unfolded from few rows; the hint keeps them from being broadcast.
+    placed = buckets.hint("merge").join(shared, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     return placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "band", "block")
 

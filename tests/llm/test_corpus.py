@@ -362,3 +362,10 @@ def test_hashing_a_long_text_keeps_no_memory():
     kept = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert kept < 1_000_000
+
+
+def test_unfolded_buckets_are_not_broadcast(spark):
+    nodes = spark.range(3).selectExpr("id AS node", "9L AS shingles", "cast(repeat('ab', 160) AS binary) AS signature")
+    joined = near_duplicates._candidate_groups(nodes)
+    plan_text = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [bucket" in plan_text and "BroadcastHashJoin [bucket" not in plan_text
