@@ -25,6 +25,7 @@ WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 256
 SHARDS = 64
 BUCKET_ROWS = 2_000
+CUT_BYTES = 1 << 19
 #: Each seed has its own permutations for this many sources.
 SOURCES = 1 << 20
 
@@ -165,8 +166,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
 @F.arrow_udf(T.ArrayType(T.StructType().add("shard", T.IntegerType()).add("text", T.StringType())))
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The drawn parts of each text, one string for every unbroken run of words in a shard and pass."""
-    result = []
-    for low_row, high_row, data, offsets in text_slices(texts):
+    kind = pa.list_(pa.struct([("shard", pa.int32()), ("text", pa.string())]))
+    results = [pa.array([], kind)]
+    for low_row, high_row, data, offsets in text_slices(texts, CUT_BYTES):
+        result = []
         starts, ends, docs = word_bounds(data, offsets)
         first = np.searchsorted(docs, np.arange(high_row - low_row + 1))
         for doc, parts in enumerate(spans[low_row:high_row].to_pylist()):
@@ -181,7 +184,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 data[offsets[doc] if low == 0 else starts[first[doc] + low]:
                      offsets[doc + 1] if high == words else ends[first[doc] + high - 1]].tobytes().decode()}
                 for shard, _, low, high in runs])
-    return pa.array(result, pa.list_(pa.struct([("shard", pa.int32()), ("text", pa.string())])))
+        results.append(pa.array(result, kind))
+    return pa.concat_arrays(results)
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0, sharded: bool = True) -> DataFrame:

@@ -13,12 +13,44 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bin_packing import plan
 from .bpe import encode, tokenizer_path
+from .flat_arrays import slices
 from .tables import stored
 
 CAPACITY = 2048
 END_OF_TEXT = 0
 
 
+def _cut(batch: pa.RecordBatch, path: str, capacity: int, with_ids: bool) -> pa.RecordBatch:
+    """The pieces of a few texts."""
+    rows: list[tuple[int, int, int, int, int]] = []
+    tokens: list[np.ndarray] = []
+    for row, text in enumerate(batch["text"]):
+        ids = np.append(encode(path, text.as_py() or "", special=True), END_OF_TEXT).astype("<u4")
+        if with_ids:
+            tokens.append(ids)
+        end = len(ids) % capacity or capacity
+        start = piece = 0
+        while start < len(ids):
+            end = min(end, len(ids))
+            rows.append((row, piece, start, end - start, zlib.crc32(ids[start:end])))
+            start, end, piece = end, end + capacity, piece + 1
+    row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+    made = {"doc_id": batch["doc_id"].take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start),
+            "length": pa.array(length), "ids_crc32": pa.array(crc)}
+    if with_ids:
+        ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+        made |= {"row": batch["row"].take(pa.array(row)),
+                 "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).astype(np.int32)))}
+    return pa.RecordBatch.from_pydict(made)
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of all texts, passed on after every few texts so that memory does not grow with a batch."""
+    for batch in batches:
+        for low, high in slices(batch["text"]):
+            yield _cut(batch.slice(low, high - low), path, capacity, with_ids)
+
+
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenize each whole text, add the end id and cut only what exceeds ``capacity``.
 
@@ -29,25 +61,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
     path = tokenizer or tokenizer_path()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple[int, int, int, int, int]] = []
-            tokens: list[np.ndarray] = []
-            for row, text in enumerate(batch["text"]):
-                ids = np.append(encode(path, text.as_py() or "", special=True), END_OF_TEXT).astype("<u4")
-                end = len(ids) % capacity or capacity
-                start = piece = 0
-                while start < len(ids):
-                    end = min(end, len(ids))
-                    rows.append((row, piece, start, end - start, zlib.crc32(ids[start:end])))
-                    if with_ids:
-                        tokens.append(ids[start:end].astype(np.int32))
-                    start, end, piece = end, end + capacity, piece + 1
-            row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
-            made = {"doc_id": batch["doc_id"].take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start),
-                    "length": pa.array(length), "ids_crc32": pa.array(crc)}
-            if with_ids:
-                made |= {"row": batch["row"].take(pa.array(row)), "ids": pa.array(tokens, pa.list_(pa.int32()))}
-            yield pa.RecordBatch.from_pydict(made)
+        return cut_texts(batches, path, capacity, with_ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"

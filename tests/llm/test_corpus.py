@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import (
@@ -369,3 +370,11 @@ def test_unfolded_buckets_are_not_broadcast(spark):
     joined = near_duplicates._candidate_groups(nodes)
     plan_text = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [bucket" in plan_text and "BroadcastHashJoin [bucket" not in plan_text
+
+
+def test_pieces_are_passed_on_after_a_few_texts():
+    texts = [prose(k, 400) for k in range(50)] * 20
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts, "row": range(1000)})
+    found = list(packing.cut_texts(iter([batch]), tokenizer_path(), 2048, True))
+    assert [row for part in found for row in part["row"].to_pylist()] == list(range(1000))
+    assert max(part.num_rows for part in found) < 300
