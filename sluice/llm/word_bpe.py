@@ -31,6 +31,8 @@ from .word_lexicon import CODE_POINTS, Lexicon, build
 VOCABULARY = "word_bpe_49k.json"
 MAX_WORDS = 1 << 21
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+SLICE_BYTES = 1 << 17  # handled at once
+KNOWN_WORDS = 1 << 16
 SHORT_WORD = 200  # bytes up to which scanning all pairs is faster than a queue
 NO_MERGE = (1 << 30, 0)
 SPACE, LETTER, NUMBER, OTHER, SPECIAL, UNASSIGNED = range(6)
@@ -112,7 +114,7 @@ class Vocabulary:
         """``merge`` with a memory of words met before."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) >= 1 << 18:
+            if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             found = self.known[word] = self.merge(word)
         return found
@@ -239,7 +241,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, words: int
         merger = load(path)
         lexicon, numbers = shared_lexicon(name)
         for batch in batches:
-            for row, end in slices(batch["text"]):
+            for row, end in slices(batch["text"], SLICE_BYTES):
                 texts = [text or "" for text in batch["text"].slice(row, end - row).to_pylist()]
                 ids, ends = encode_texts(texts, merger, lexicon, numbers)
                 offsets = np.concatenate(([0], 4 * ends)).astype(np.int32)
@@ -258,6 +260,22 @@ def token_texts(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
 
 
+def decode_ids(column: pa.Array, path: str) -> pa.Array:
+    """The text of each row's ids, put together without a Python string for each."""
+    data, first = token_texts(path)
+    parts = [pa.array([], pa.string())]
+    for row, end in slices(column, SLICE_BYTES):
+        ids = column.slice(row, end - row)
+        ends = np.cumsum(pc.binary_length(ids).to_numpy() // 4)
+        numbers = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+        lengths = first[numbers + 1] - first[numbers]
+        lengths[ends[np.diff(ends, prepend=0) > 0] - 1] -= 1  # no space after a text's last token
+        letters = data[ranges(first[numbers], lengths)]
+        offsets = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], ends))].astype(np.int32)
+        parts.append(pa.Array.from_buffers(pa.string(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]))
+    return pa.concat_arrays(parts)
+
+
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``encoded`` with ``text``: the tokens of ``ids``, joined by spaces as the vocabulary has no decoder of its own.
 
@@ -267,17 +285,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        data, first = token_texts(path)
-        parts = []
-        for row, end in slices(column):
-            ids = column.slice(row, end - row)
-            sizes = pc.binary_length(ids).to_numpy() // 4
-            numbers = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
-            lengths = first[numbers + 1] - first[numbers]
-            letters = data[ranges(first[numbers], lengths)].tobytes()
-            ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(sizes)]
-            parts += [letters[a:max(a, b - 1)].decode() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        return pa.array(parts, pa.string())
+        return decode_ids(column, path)
 
     return encoded.withColumn("text", text("ids"))
 

@@ -2,8 +2,10 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -149,3 +151,16 @@ def test_runs_equal_brute_force(spark, docs, monkeypatch, tile_words, long_text)
     found = periodic_runs.collapse_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), [tuple(run) for run in r.runs], r.text) for r in found) == sorted(expected)
     assert periodic_runs.run_digests(docs.limit(0)).count() == 0
+
+
+def test_decoding_takes_little_memory():
+    ids = np.random.default_rng(1).integers(0, 40_000, (4000, 500)).astype("<u4")
+    column = pa.array([row.tobytes() for row in ids], pa.binary())
+    word_bpe.token_texts(word_bpe.vocabulary_path())
+    tracemalloc.start()
+    texts = word_bpe.decode_ids(column, word_bpe.vocabulary_path())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    library = Tokenizer.from_file(word_bpe.vocabulary_path())
+    assert texts[3999].as_py() == library.decode(ids[3999].tolist(), skip_special_tokens=False)
+    assert peak < 1.7 * texts.nbytes
